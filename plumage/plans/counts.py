@@ -25,25 +25,25 @@ from plumage.plans.common import FOLLOWER_CLASS_SQL, VALID_TWEETS_SQL, tweets
 class CountDefinition:
     name: str
     columns: Sequence[str]
-    rows: Callable[[DataFrame], DataFrame]
+    rows: Callable[..., DataFrame]  # (typed tweets, *carried columns) -> rows to count
     keys: Sequence[str]
 
 
-def _class_hashtags(t: DataFrame) -> DataFrame:
+def _class_hashtags(t: DataFrame, *carry: str) -> DataFrame:
     english = only_english(t).withColumn("follower_class", follower_class("followers_count"))
-    return hashtag_rows(english, "follower_class")
+    return hashtag_rows(english, *carry, "follower_class")
 
 
-def _country_hashtags(t: DataFrame) -> DataFrame:
-    return hashtag_rows(only_geo(t).withColumnRenamed("country_code", "country"), "country")
+def _country_hashtags(t: DataFrame, *carry: str) -> DataFrame:
+    return hashtag_rows(only_geo(t).withColumnRenamed("country_code", "country"), *carry, "country")
 
 
-def _actors(t: DataFrame) -> DataFrame:
-    return t.where(F.col("screen_name").isNotNull()).select(F.col("screen_name").alias("actor"))
+def _actors(t: DataFrame, *carry: str) -> DataFrame:
+    return t.where(F.col("screen_name").isNotNull()).select(*carry, F.col("screen_name").alias("actor"))
 
 
-def _hashtags(t: DataFrame) -> DataFrame:
-    return hashtag_rows(t)
+def _hashtags(t: DataFrame, *carry: str) -> DataFrame:
+    return hashtag_rows(t, *carry)
 
 
 CLASS_HASHTAGS = CountDefinition(

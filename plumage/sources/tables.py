@@ -35,7 +35,20 @@ def stream_messages(
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    return reader.parquet(_as_glob(path))
+
+
+def _as_glob(path: str) -> str:
+    """A glob matching exactly ``path``.
+
+    The file stream source wants a folder or a glob; landed tables may also be
+    single files.  A one-character class turns any path into a glob that
+    matches only that name, whether it is a file or a folder.
+    """
+    path = path.rstrip("/")
+    if any(ch in path for ch in "*?[{"):
+        return path
+    return f"{path[:-1]}[{path[-1]}]"
 
 
 def read_batches(spark: SparkSession, path: str) -> DataFrame:
