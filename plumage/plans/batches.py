@@ -149,3 +149,9 @@ SELECT day, landed_rows, messages, valid_tweets, malformed, not_a_tweet FROM lan
 
 REDELIVERED_TWEETS_SQL = _V + """SELECT tweet_id, count(*)::BIGINT AS messages, min(broker_ts) AS first_broker_ts
 FROM valid GROUP BY tweet_id HAVING count(*) >= 2"""
+
+COUNTRY_TWEETS_SQL = _V + _SLICES + """
+SELECT v.country_code AS country, count(*)::BIGINT AS count
+FROM valid v JOIN s ON v.kafka_partition = s.kafka_partition
+  AND v.msg_offset >= s.start_offset AND v.msg_offset < s.next_offset
+WHERE v.country_code IS NOT NULL GROUP BY ALL"""

@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumage.functions.scalar import follower_class
-from plumage.operators.aggregates import grouped_count, top_n, top_n_per_group
+from plumage.operators.aggregates import frequency_map, grouped_count, top_n, top_n_per_group
 from plumage.operators.filters import only_english, only_geo
-from plumage.operators.parse import hashtag_rows, url_rows
+from plumage.operators.parse import hashtag_rows, raw_hashtag_texts, url_rows
 from plumage.plans.common import FOLLOWER_CLASS_SQL, VALID_TWEETS_SQL, tweets
 
 
@@ -166,3 +166,58 @@ QUALIFY row_number() OVER (PARTITION BY follower_class ORDER BY count DESC, cont
 TOP_HASHTAGS_BY_COUNTRY_SQL = COUNTRY_HASHTAG_COUNTS_SQL + """
 SELECT country, content_name, count FROM counts
 QUALIFY row_number() OVER (PARTITION BY country ORDER BY count DESC, content_name) <= 3"""
+
+
+# Pairs, co-occurrence and frequency maps ------------------------------------------------
+
+def hashtag_url_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every hashtag of each tweet paired with every URL of the same tweet.
+
+    Both lists sit on the same row, so two explodes pair them without any
+    join or shuffle."""
+    t = tweets(spark, data_dir, ["tweet_id", "hashtags", "urls"])
+    return t.select("tweet_id", F.explode("hashtags").alias("hashtag"), "urls").select(
+        "tweet_id", "hashtag", F.explode("urls").alias("url"))
+
+
+def hashtag_url_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each (hashtag, url) pair occurs within a tweet message."""
+    return grouped_count(hashtag_url_pairs(spark, data_dir), ["hashtag", "url"])
+
+
+def hashtag_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every pair of different hashtags, the messages that use both.
+
+    Pairs are formed inside each message from its sorted distinct tags, so
+    each message emits its own pairs only and never meets another message's."""
+    t = tweets(spark, data_dir, ["hashtags"]).select(F.array_sort(F.array_distinct("hashtags")).alias("tags"))
+    pairs = F.flatten(F.transform(
+        "tags",
+        lambda a, i: F.transform(F.slice("tags", i + 2, F.size("tags")),
+                                 lambda b: F.struct(a.alias("tag_a"), b.alias("tag_b"))),
+    ))
+    rows = t.where(F.size("tags") >= 2).select(F.inline(pairs))
+    return rows.groupBy("tag_a", "tag_b").agg(F.count(F.lit(1)).alias("tweets"))
+
+
+def hashtag_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One frequency map of hashtag texts per author language, with null texts counted apart."""
+    t = tweets(spark, data_dir, ["user_lang", "raw_hashtags"], extra=[raw_hashtag_texts()])
+    entries = t.select("user_lang", F.explode("raw_hashtags").alias("text"))
+    return frequency_map(entries, ["user_lang"], "text").select("user_lang", "counts", "null_count")
+
+
+HASHTAG_URL_PAIRS_SQL = _V + """, h AS (SELECT tweet_id, unnest(hashtags) AS hashtag, urls FROM valid)
+SELECT tweet_id, hashtag, unnest(urls) AS url FROM h"""
+HASHTAG_URL_PAIR_COUNTS_SQL = _V + """, h AS (SELECT tweet_id, unnest(hashtags) AS hashtag, urls FROM valid),
+p AS (SELECT hashtag, unnest(urls) AS url FROM h)
+SELECT hashtag, url, count(*)::BIGINT AS count FROM p GROUP BY ALL"""
+HASHTAG_COOCCURRENCE_SQL = _V + """, t AS (SELECT kafka_partition, msg_offset, unnest(list_distinct(hashtags)) AS tag FROM valid)
+SELECT a.tag AS tag_a, b.tag AS tag_b, count(*)::BIGINT AS tweets
+FROM t a JOIN t b ON a.kafka_partition = b.kafka_partition AND a.msg_offset = b.msg_offset AND a.tag < b.tag
+GROUP BY ALL"""
+STRING_COUNTER_SQL = _V + """, e AS (SELECT user_lang, unnest(raw_hashtags) AS text FROM valid),
+c AS (SELECT user_lang, text, count(*)::BIGINT AS n FROM e GROUP BY ALL)
+SELECT user_lang, map_from_entries(list(struct_pack(k := text, v := n)) FILTER (WHERE text IS NOT NULL)) AS counts,
+  coalesce(sum(n) FILTER (WHERE text IS NULL), 0)::BIGINT AS null_count
+FROM c GROUP BY user_lang"""
