@@ -255,7 +255,7 @@ def maintain_index(
     only the buckets of its terms.  The number of items indexed per batch is
     logged.
     """
-    from plumage.operators.search import postings, term_bucket
+    from plumage.operators.search import TERM_BUCKETS, postings, term_bucket
 
     docs_table = BatchTable(spark, f"{state_dir}/documents")
     post_table = BatchTable(spark, f"{state_dir}/postings")
@@ -266,8 +266,10 @@ def maintain_index(
         docs = batch.persist()
         try:
             docs_table.write(docs, batch_id)
+            # One shuffle by bucket keeps the batch at one file per bucket,
+            # instead of one per task and bucket.
             post = postings(docs).withColumn("bucket", term_bucket("term"))
-            post_table.write(post, batch_id, partition_by=["bucket"])
+            post_table.write(post.repartition(TERM_BUCKETS, "bucket"), batch_id, partition_by=["bucket"])
             items = docs.count()
         finally:
             docs.unpersist()

@@ -25,9 +25,13 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 
+_MARKER_SCHEMAS = {"batch_id": "batch_id long, rows long", "version": "version long"}
+
+
 def _max_marker(spark: SparkSession, path: str, column: str) -> int | None:
     try:
-        row = spark.read.parquet(path).agg(F.max(column).alias("m")).first()
+        markers = spark.read.schema(_MARKER_SCHEMAS[column]).parquet(path)
+        row = markers.agg(F.max(column).alias("m")).first()
     except AnalysisException:
         return None
     return None if row is None or row["m"] is None else int(row["m"])

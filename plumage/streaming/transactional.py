@@ -34,13 +34,20 @@ def stream_slices(spark: SparkSession, batches_path: str, max_files_per_trigger:
 def messages_of(spark: SparkSession, messages_path: str, slices: DataFrame) -> DataFrame:
     """Raw messages covered by ``slices``, each with its ``txid``.
 
-    The offset bounds of the slices (two numbers) become literal filters, so
-    the Parquet scan skips row groups outside the micro-batch.
+    The offset bounds of the micro-batch per topic partition (one small row
+    per partition) become literal filters, so the Parquet scan skips row
+    groups outside the batch.
     """
-    bounds = slices.agg(F.min("start_offset").alias("lo"), F.max("next_offset").alias("hi")).first()
+    bounds = slices.groupBy("kafka_partition").agg(
+        F.min("start_offset").alias("lo"), F.max("next_offset").alias("hi")).collect()
     msgs = read_messages(spark, messages_path)
-    if bounds is not None and bounds["lo"] is not None:
-        msgs = msgs.where((F.col("msg_offset") >= bounds["lo"]) & (F.col("msg_offset") < bounds["hi"]))
+    if bounds:
+        cond = None
+        for b in bounds:
+            part = (F.col("kafka_partition") == b["kafka_partition"]) & \
+                (F.col("msg_offset") >= b["lo"]) & (F.col("msg_offset") < b["hi"])
+            cond = part if cond is None else cond | part
+        msgs = msgs.where(cond)
     return assign_txids(msgs, slices)
 
 
