@@ -8,4 +8,11 @@ function from DataFrame to DataFrame, so the same code serves batch and
 streaming input.
 """
 
-__all__ = ["schema"]
+import sys
+
+from pyspark import cloudpickle
+
+# Python functions of this package that run in Spark's Python workers
+# (pandas UDFs, mapInPandas, applyInPandas) are shipped by value, so executors
+# need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

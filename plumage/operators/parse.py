@@ -126,11 +126,19 @@ def rejected_messages(messages: DataFrame) -> DataFrame:
 
 
 def distinct_messages(df: DataFrame) -> DataFrame:
-    """One row per message: rows landed twice under one (partition, offset) are
-    identical copies, so keep one.  On a stream this is exact, stateful
-    de-duplication; on a batch it is one shuffle of the already projected
-    rows, with map-side partial de-duplication."""
-    return df.dropDuplicates(MESSAGE_KEY)
+    """One row per message (partition, offset).
+
+    Rows landed twice under one (partition, offset) are identical copies, so
+    every column derived from them is equal too.  On a batch this is a
+    ``distinct`` over the already projected row: a hash aggregation with
+    partial de-duplication before the shuffle and no sort (a keyed
+    ``dropDuplicates`` would need ``first()`` over array columns, which Spark
+    can only run as a sort aggregation).  On a stream it is exact, stateful
+    de-duplication on the key, with the state in the state store.
+    """
+    if df.isStreaming:
+        return df.dropDuplicates(MESSAGE_KEY)
+    return df.distinct()
 
 
 def with_follower_class(tweets: DataFrame) -> DataFrame:
