@@ -9,7 +9,6 @@ import json
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from plumage.functions import scalar as S
 from plumage.operators import aggregates as A
