@@ -76,16 +76,19 @@ def message_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     Copies of a message share their broker time, so grouping by (day, message)
     first yields both the landed-row total and one reason per message.
     """
+    # Reasons travel as small integers (0 valid, 1 malformed, 2 not a tweet), so
+    # both aggregations stay hash aggregations with fixed-width buffers.
+    code = F.when(F.col("reason").isNull(), 0).when(F.col("reason") == "malformed", 1).otherwise(2)
     parsed = parse_messages(messages(spark, data_dir)).select(
-        _utc_day("broker_ts").alias("day"), *MESSAGE_KEY, "reason")
+        _utc_day("broker_ts").alias("day"), *MESSAGE_KEY, code.alias("_code"))
     per_message = parsed.groupBy("day", *MESSAGE_KEY).agg(
-        F.count(F.lit(1)).alias("_copies"), F.first("reason").alias("reason"))
+        F.count(F.lit(1)).alias("_copies"), F.max("_code").alias("_code"))
     return per_message.groupBy("day").agg(
         F.sum("_copies").cast("long").alias("landed_rows"),
         F.count(F.lit(1)).alias("messages"),
-        F.count(F.when(F.col("reason").isNull(), 1)).alias("valid_tweets"),
-        F.count(F.when(F.col("reason") == "malformed", 1)).alias("malformed"),
-        F.count(F.when(F.col("reason") == "not_a_tweet", 1)).alias("not_a_tweet"),
+        F.count(F.when(F.col("_code") == 0, 1)).alias("valid_tweets"),
+        F.count(F.when(F.col("_code") == 1, 1)).alias("malformed"),
+        F.count(F.when(F.col("_code") == 2, 1)).alias("not_a_tweet"),
     )
 
 
