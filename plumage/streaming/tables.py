@@ -89,10 +89,18 @@ class BatchTable:
             cond = cond & (F.col("batch_id") > F.lit(after))
         return df.where(cond)
 
-    def read(self) -> DataFrame:
-        """All committed rows (base version plus later batches), without batch ids."""
+    def read(self, before: int | None = None) -> DataFrame:
+        """All committed rows (base version plus later batches), without batch ids.
+
+        With ``before``, only batches with a smaller id: what a re-run of batch
+        ``before`` must see, whatever it committed in an earlier attempt.
+        """
         upto = self.committed_batch()
+        if before is not None and upto is not None:
+            upto = min(upto, before - 1) if before > 0 else None
         version = self.compacted_version()
+        if before is not None and version is not None and version >= before:
+            version = None
         parts = []
         if version is not None:
             parts.append(self.spark.read.parquet(f"{self.path}/base/version={version}"))
@@ -173,9 +181,13 @@ class CountTable(BatchTable):
             return rows.drop("batch_id")
         return rows.groupBy(*self.keys).agg(F.max_by("count", "batch_id").alias("count"))
 
-    def snapshot_by_order(self) -> DataFrame:
-        """Latest count per key by the table's own order column (such as a txid)."""
-        rows = self.batches()
+    def snapshot_by_order(self, before: int | None = None) -> DataFrame:
+        """Latest count per key by the table's own order column (such as a txid),
+        from committed batches (with ``before``: only those with a smaller id)."""
+        upto = self.committed_batch()
+        if before is not None and upto is not None:
+            upto = min(upto, before - 1) if before > 0 else None
+        rows = self.batches(upto=upto) if upto is not None else None
         if rows is None:
             return self._empty().select(*self.keys, "count")
         return rows.groupBy(*self.keys).agg(F.max_by("count", self.order).alias("count"))

@@ -130,6 +130,14 @@ def read_batch_totals(table: BatchTable) -> DataFrame:
 # Upserted absolute counts ------------------------------------------------------------
 
 
+def _not_yet_applied(slices: DataFrame, applied: BatchTable, batch_id: int) -> DataFrame:
+    """Slices whose txid no earlier micro-batch applied (a replayed txid is skipped)."""
+    done = applied.committed_batch()
+    if done is None or batch_id == 0:
+        return slices
+    return slices.join(applied.read(before=batch_id).select("txid").distinct(), "txid", "left_anti")
+
+
 def upsert_counts(
     spark: SparkSession,
     batches_path: str,
@@ -153,15 +161,14 @@ def upsert_counts(
     applied = BatchTable(spark, f"{state_dir}/applied")
 
     def handle(slices: DataFrame, batch_id: int) -> None:
-        s = first_attempt_slices(slices)
-        if applied.committed_batch() is not None:
-            s = s.join(applied.read().select("txid").distinct(), "txid", "left_anti")
-        s = s.persist()
+        # A re-run of this micro-batch must see only earlier batches, never
+        # what its own failed attempt may already have committed.
+        s = _not_yet_applied(first_attempt_slices(slices), applied, batch_id).persist()
         try:
             msgs = distinct_messages(messages_of(spark, messages_path, s))
             typed = flatten_tweets(parse_messages(msgs), "txid")
             deltas = rows_of(typed, "txid").groupBy(*keys, "txid").agg(F.count(F.lit(1)).alias("_delta"))
-            prior = table.snapshot_by_order().join(deltas.select(*keys).distinct(), keys, "left_semi")
+            prior = table.snapshot_by_order(before=batch_id).join(deltas.select(*keys).distinct(), keys, "left_semi")
             w = Window.partitionBy(*keys).orderBy("txid").rowsBetween(Window.unboundedPreceding, 0)
             absolute = deltas.join(prior.withColumnRenamed("count", "_prior"), keys, "left").select(
                 *keys, "txid",
@@ -205,10 +212,7 @@ def apply_updater(
     applied = BatchTable(spark, f"{state_dir}/applied")
 
     def handle(slices: DataFrame, batch_id: int) -> None:
-        s = first_attempt_slices(slices)
-        if applied.committed_batch() is not None:
-            s = s.join(applied.read().select("txid").distinct(), "txid", "left_anti")
-        s = s.persist()
+        s = _not_yet_applied(first_attempt_slices(slices), applied, batch_id).persist()
         try:
             msgs = distinct_messages(messages_of(spark, messages_path, s))
             rows = prepare(flatten_tweets(parse_messages(msgs), "txid"))
