@@ -1,6 +1,8 @@
 """Readers for the landed raw tables, as batch or streaming DataFrames."""
 
 from plumage.sources.tables import (
+    kafka_messages,
+    message_source,
     read_batches,
     read_messages,
     read_requests,
@@ -10,6 +12,8 @@ from plumage.sources.tables import (
 )
 
 __all__ = [
+    "kafka_messages",
+    "message_source",
     "read_batches",
     "read_messages",
     "read_requests",

@@ -38,6 +38,46 @@ def stream_messages(
     return reader.parquet(_as_glob(path))
 
 
+def kafka_messages(
+    spark: SparkSession,
+    bootstrap_servers: str,
+    topic: str,
+    starting_offsets: str = "earliest",
+    max_offsets_per_trigger: int | None = None,
+) -> DataFrame:
+    """The broker topic itself as a stream, with the columns of the landed table.
+
+    Needs the Spark Kafka connector on the classpath.  Offsets are tracked by
+    the consuming query's checkpoint, so a restart neither skips nor repeats
+    a message.
+    """
+    reader = (
+        spark.readStream.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("subscribe", topic)
+        .option("startingOffsets", starting_offsets)
+    )
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
+    return reader.load().select(
+        F.col("offset").alias("msg_offset"),
+        F.col("partition").alias("kafka_partition"),
+        F.col("key").cast("string").alias("msg_key"),
+        F.col("value").cast("string").alias("value"),
+        F.col("timestamp").alias("broker_ts"),
+    )
+
+
+def message_source(
+    spark: SparkSession, source: str | DataFrame, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """A message stream from a landed-files path or an existing streaming DataFrame
+    (for example :func:`kafka_messages`)."""
+    if isinstance(source, DataFrame):
+        return source
+    return stream_messages(spark, source, max_files_per_trigger)
+
+
 def _as_glob(path: str) -> str:
     """A glob matching exactly ``path``.
 

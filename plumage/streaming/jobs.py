@@ -7,6 +7,10 @@ removed with exact, stateful de-duplication; its state lives in RocksDB on
 the executors' disks, not on the heap.  Sinks are the restart-safe tables of
 :mod:`plumage.streaming.tables`.
 
+``messages_path`` is a folder (or file) of landed messages, or any streaming
+DataFrame with the same columns, such as
+:func:`plumage.sources.tables.kafka_messages`.
+
 ``trigger`` defaults to ``availableNow``: process everything that has landed,
 in as many micro-batches as the source limits allow, then stop.  Pass
 ``{"processingTime": "1 minute"}`` for a job that keeps running.
@@ -27,7 +31,7 @@ from plumage.operators.parse import (
     flatten_tweets,
     parse_messages,
 )
-from plumage.sources.tables import stream_messages
+from plumage.sources.tables import message_source
 from plumage.streaming.tables import BatchTable, CountTable
 
 log = logging.getLogger(__name__)
@@ -89,7 +93,7 @@ def maintain_counts(
     has no expiry and nothing is dropped for being late.
     """
     table = CountTable(spark, f"{state_dir}/table", definition.keys, key_types)
-    stream = stream_messages(spark, messages_path, max_files_per_trigger)
+    stream = message_source(spark, messages_path, max_files_per_trigger)
     rows = definition.rows(unique_messages(stream, definition.columns))
     counts = rows.groupBy(*definition.keys).agg(F.count(F.lit(1)).alias("count"))
 
@@ -121,7 +125,7 @@ def ingest(
     """
     tweets_table = BatchTable(spark, f"{state_dir}/tweets")
     quarantine = BatchTable(spark, f"{state_dir}/quarantine")
-    stream = stream_messages(spark, messages_path, max_files_per_trigger).dropDuplicates(MESSAGE_KEY)
+    stream = message_source(spark, messages_path, max_files_per_trigger).dropDuplicates(MESSAGE_KEY)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_messages(batch).persist()
@@ -162,7 +166,7 @@ def tap(
     table (and, with ``console``, also to standard output).
     """
     trace = BatchTable(spark, f"{state_dir}/trace")
-    stream = stream_messages(spark, messages_path, max_files_per_trigger)
+    stream = message_source(spark, messages_path, max_files_per_trigger)
     cols = ["kafka_partition", "msg_offset", "value"]
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -194,7 +198,7 @@ def raw_stream(spark: SparkSession, messages_path: str, state_dir: str, trigger:
                max_files_per_trigger: int | None = None) -> BatchTable:
     """Land the raw message stream (partition, offset, broker time, value) as read."""
     out = BatchTable(spark, f"{state_dir}/raw")
-    stream = stream_messages(spark, messages_path, max_files_per_trigger).select(
+    stream = message_source(spark, messages_path, max_files_per_trigger).select(
         "kafka_partition", "msg_offset", "broker_ts", "value"
     )
 
@@ -220,7 +224,7 @@ def fanout(
     to separate sinks."""
     hashtags = BatchTable(spark, f"{state_dir}/hashtags")
     urls = BatchTable(spark, f"{state_dir}/urls")
-    stream = unique_messages(stream_messages(spark, messages_path, max_files_per_trigger), ["tweet_id", "hashtags", "urls"])
+    stream = unique_messages(message_source(spark, messages_path, max_files_per_trigger), ["tweet_id", "hashtags", "urls"])
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         contents = content_rows(batch).persist()
@@ -259,7 +263,7 @@ def maintain_index(
 
     docs_table = BatchTable(spark, f"{state_dir}/documents")
     post_table = BatchTable(spark, f"{state_dir}/postings")
-    stream = unique_messages(stream_messages(spark, messages_path, max_files_per_trigger), ["tweet_id", "text"])
+    stream = unique_messages(message_source(spark, messages_path, max_files_per_trigger), ["tweet_id", "text"])
     new_docs = stream.select("tweet_id", "text").dropDuplicates(["tweet_id"])
 
     def sink(batch: DataFrame, batch_id: int) -> None:

@@ -174,3 +174,18 @@ def test_postings_tf_and_doc_len(spark):
     docs = spark.createDataFrame([(1, "A a, b! Ünï 42")], "tweet_id long, text string")
     got = {r.term: (r.tf, r.doc_len) for r in SE.postings(docs).collect()}
     assert got == {"a": (2, 5), "b": (1, 5), "ünï": (1, 5), "42": (1, 5)}
+
+
+def test_classic_relevance_prefers_rare_terms_and_short_texts(spark):
+    # Made-up documents: "rare" occurs once in the corpus, "common" everywhere.
+    docs = spark.createDataFrame(
+        [(1, "common rare"), (2, "common common common filler filler filler filler filler"),
+         (3, "common"), (4, "common filler")], "tweet_id long, text string")
+    req = spark.createDataFrame([(1, "common rare")], "request_id long, args string")
+    rows = SE.classic_relevance(req, SE.postings(docs), limit=3).collect()
+    by_kw = {}
+    for r in rows:
+        by_kw.setdefault(r.keyword_pos, []).append((r.rank, r.ids))
+    assert sorted(by_kw[1]) == [(1, "1")]
+    assert sorted(by_kw[0])[0] == (1, "3")
+    assert len(by_kw[0]) == 3

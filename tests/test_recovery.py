@@ -70,3 +70,11 @@ def test_index_has_no_duplicate_postings_after_restart(spark, sf001, split_messa
     assert postings.groupBy("term", "tweet_id").count().where(F.col("count") > 1).count() == 0
     assert_same_rows(postings, batch_postings(spark, sf001).collect())
     assert docs.read().groupBy("tweet_id").count().where(F.col("count") > 1).count() == 0
+
+
+def test_jobs_take_a_streaming_dataframe(spark, sf001, split_messages):
+    from plumage.sources.tables import stream_messages
+
+    source = stream_messages(spark, split_messages, max_files_per_trigger=2)
+    table = jobs.maintain_counts(spark, source, fresh_dir(spark, "df-source"), C.ACTORS, ["string"])
+    assert_same_rows(table.snapshot(), C.batch_counts(spark, sf001, C.ACTORS).collect())
