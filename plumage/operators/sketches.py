@@ -23,8 +23,13 @@ from pyspark.sql import types as T
 
 
 def misra_gries(df: DataFrame, column: str, k: int) -> DataFrame:
-    """Mergeable Misra-Gries summary of ``column``: (value, est_count), at most
-    k rows per input partition before the merge; est <= true <= est + N/(k+1)."""
+    """Mergeable Misra-Gries summary of ``column``: (value, est_count, rows).
+
+    At most k rows per input partition reach the merge, and
+    est <= true <= est + N/(k+1).  Each partition also reports its number of
+    non-null rows in a row with a null value, so the merged summary carries
+    N without a second pass over the input.
+    """
     schema = T.StructType([df.schema[column], T.StructField("est_count", T.LongType())])
 
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -32,13 +37,13 @@ def misra_gries(df: DataFrame, column: str, k: int) -> DataFrame:
         for pdf in batches:
             for value, n in pdf[column].value_counts(dropna=True).items():
                 counts[value] = counts.get(value, 0) + int(n)
-        if not counts:
-            return
+        rows = sum(counts.values())
         ordered = sorted(counts.items(), key=lambda kv: -kv[1])
         # Subtracting the (k+1)-th largest count keeps at most k counters and
         # undercounts each value by at most partition_rows / (k + 1).
         cut = ordered[k][1] if len(ordered) > k else 0
         kept = [(v, n - cut) for v, n in ordered[:k] if n - cut > 0]
+        kept.append((None, rows))
         yield pd.DataFrame.from_records(kept, columns=[column, "est_count"])
 
     partial = df.select(column).where(F.col(column).isNotNull()).mapInPandas(summarize, schema)
@@ -52,10 +57,12 @@ def heavy_hitters(df: DataFrame, column: str, support: float = 0.01, error: floa
     below (support - 2*error)*N, and est_count within error*N (from below).
     """
     k = math.ceil(1.0 / error)
-    n_rows = df.where(F.col(column).isNotNull()).count()
     summary = misra_gries(df, column, k)
-    threshold = (support - error) * n_rows
-    return summary.where(F.col("est_count") >= F.lit(threshold))
+    # The total is one row, so it is broadcast and joined on a constant key.
+    total = summary.where(F.col(column).isNull()).select(F.lit(1).alias("_one"), F.col("est_count").alias("_n"))
+    counted = summary.where(F.col(column).isNotNull()).withColumn("_one", F.lit(1))
+    joined = counted.join(F.broadcast(total), "_one")
+    return joined.where(F.col("est_count") >= (support - error) * F.col("_n")).select(column, "est_count")
 
 
 def count_min_cells(df: DataFrame, column: str, width: int, depth: int, seed: int = 17) -> DataFrame:

@@ -40,6 +40,21 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 
 BatchHook = Callable[[int], None]
 
+# Schemas of the tables the jobs write, so that a table with no committed
+# batch yet reads as empty.
+TWEETS_DDL = (
+    "kafka_partition int, msg_offset long, tweet_id long, created_at string, text string, user_id long, "
+    "screen_name string, user_lang string, followers_count int, country_code string, has_place boolean, "
+    "hashtags array<string>, urls array<string>"
+)
+QUARANTINE_DDL = "kafka_partition int, msg_offset long, value string, reason string"
+RAW_DDL = "kafka_partition int, msg_offset long, broker_ts timestamp, value string"
+TRACE_DDL = "kafka_partition int, msg_offset long, value string"
+LABELLED_TRACE_DDL = TRACE_DDL + ", label string, partition_id int, partition_count int"
+CONTENT_DDL = "tweet_id long, content_name string"
+DOCUMENTS_DDL = "tweet_id long, text string"
+POSTINGS_DDL = "term string, tweet_id long, tf long, doc_len long, bucket int"
+
 
 def use_rocksdb_state(spark: SparkSession) -> None:
     """Keep streaming state in RocksDB (on disk, off-heap) for new queries.
@@ -123,8 +138,8 @@ def ingest(
     Rows landed twice are removed before parsing, so every message reaches
     exactly one of the two tables, once, also across restarts.
     """
-    tweets_table = BatchTable(spark, f"{state_dir}/tweets")
-    quarantine = BatchTable(spark, f"{state_dir}/quarantine")
+    tweets_table = BatchTable(spark, f"{state_dir}/tweets", TWEETS_DDL)
+    quarantine = BatchTable(spark, f"{state_dir}/quarantine", QUARANTINE_DDL)
     stream = message_source(spark, messages_path, max_files_per_trigger).dropDuplicates(MESSAGE_KEY)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -165,7 +180,7 @@ def tap(
     and the row total of each micro-batch is logged.  Rows go to a trace
     table (and, with ``console``, also to standard output).
     """
-    trace = BatchTable(spark, f"{state_dir}/trace")
+    trace = BatchTable(spark, f"{state_dir}/trace", TRACE_DDL if label is None else LABELLED_TRACE_DDL)
     stream = message_source(spark, messages_path, max_files_per_trigger)
     cols = ["kafka_partition", "msg_offset", "value"]
 
@@ -197,7 +212,7 @@ def tap(
 def raw_stream(spark: SparkSession, messages_path: str, state_dir: str, trigger: dict | None = None,
                max_files_per_trigger: int | None = None) -> BatchTable:
     """Land the raw message stream (partition, offset, broker time, value) as read."""
-    out = BatchTable(spark, f"{state_dir}/raw")
+    out = BatchTable(spark, f"{state_dir}/raw", RAW_DDL)
     stream = message_source(spark, messages_path, max_files_per_trigger).select(
         "kafka_partition", "msg_offset", "broker_ts", "value"
     )
@@ -222,8 +237,8 @@ def fanout(
 ) -> tuple[BatchTable, BatchTable]:
     """Parse each micro-batch once and write a hashtag branch and a URL branch
     to separate sinks."""
-    hashtags = BatchTable(spark, f"{state_dir}/hashtags")
-    urls = BatchTable(spark, f"{state_dir}/urls")
+    hashtags = BatchTable(spark, f"{state_dir}/hashtags", CONTENT_DDL)
+    urls = BatchTable(spark, f"{state_dir}/urls", CONTENT_DDL)
     stream = unique_messages(message_source(spark, messages_path, max_files_per_trigger), ["tweet_id", "hashtags", "urls"])
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -261,8 +276,8 @@ def maintain_index(
     """
     from plumage.operators.search import TERM_BUCKETS, postings, term_bucket
 
-    docs_table = BatchTable(spark, f"{state_dir}/documents")
-    post_table = BatchTable(spark, f"{state_dir}/postings")
+    docs_table = BatchTable(spark, f"{state_dir}/documents", DOCUMENTS_DDL)
+    post_table = BatchTable(spark, f"{state_dir}/postings", POSTINGS_DDL)
     stream = unique_messages(message_source(spark, messages_path, max_files_per_trigger), ["tweet_id", "text"])
     new_docs = stream.select("tweet_id", "text").dropDuplicates(["tweet_id"])
 

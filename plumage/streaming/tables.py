@@ -40,10 +40,10 @@ def _max_marker(spark: SparkSession, path: str, column: str) -> int | None:
 class BatchTable:
     """Append-only table with one idempotent folder per micro-batch."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType | None = None):
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType | str | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.schema = schema
+        self.schema = T._parse_datatype_string(schema) if isinstance(schema, str) else schema
 
     # writing ---------------------------------------------------------------------
 

@@ -82,7 +82,8 @@ def batch_totals(
     The rows of one slice are a pure function of its offsets, so writing them
     again for a replay or after a restart changes nothing.
     """
-    table = BatchTable(spark, f"{state_dir}/slices")
+    table = BatchTable(spark, f"{state_dir}/slices",
+                       "txid long, kafka_partition int, messages long, valid_tweets long, hashtag_rows long")
 
     def handle(slices: DataFrame, batch_id: int) -> None:
         s = first_attempt_slices(slices).persist()
@@ -158,7 +159,7 @@ def upsert_counts(
     order on top of the committed counts of the touched keys.
     """
     table = CountTable(spark, f"{state_dir}/table", keys, key_types, order="txid")
-    applied = BatchTable(spark, f"{state_dir}/applied")
+    applied = BatchTable(spark, f"{state_dir}/applied", "txid long")
 
     def handle(slices: DataFrame, batch_id: int) -> None:
         # A re-run of this micro-batch must see only earlier batches, never
@@ -208,8 +209,8 @@ def apply_updater(
     pandas DataFrames and yields the state updates it makes (``schema``).
     Txids already applied are skipped, so a replay changes nothing.
     """
-    table = BatchTable(spark, f"{state_dir}/state")
-    applied = BatchTable(spark, f"{state_dir}/applied")
+    table = BatchTable(spark, f"{state_dir}/state", schema)
+    applied = BatchTable(spark, f"{state_dir}/applied", "txid long")
 
     def handle(slices: DataFrame, batch_id: int) -> None:
         s = _not_yet_applied(first_attempt_slices(slices), applied, batch_id).persist()

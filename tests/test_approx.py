@@ -27,6 +27,7 @@ def test_misra_gries_with_few_counters_stays_within_bound(spark):
     df = spark.createDataFrame(rows, "v string").repartition(8)
     n, k = len(rows), 10
     summary = {r.v: r.est_count for r in K.misra_gries(df, "v", k).collect()}
+    assert summary.pop(None) == n
     for i in range(1, 60):
         est = summary.get(f"v{i}", 0)
         assert est <= i and i - est <= n / (k + 1)

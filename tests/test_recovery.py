@@ -78,3 +78,14 @@ def test_jobs_take_a_streaming_dataframe(spark, sf001, split_messages):
     source = stream_messages(spark, split_messages, max_files_per_trigger=2)
     table = jobs.maintain_counts(spark, source, fresh_dir(spark, "df-source"), C.ACTORS, ["string"])
     assert_same_rows(table.snapshot(), C.batch_counts(spark, sf001, C.ACTORS).collect())
+
+
+def test_empty_stream_reads_as_empty_tables(spark):
+    from plumage.schema import MESSAGE_SCHEMA
+
+    landed = fresh_dir(spark, "empty-landing")
+    spark.createDataFrame([], MESSAGE_SCHEMA).write.parquet(landed)
+    tweets, quarantine = jobs.ingest(spark, landed, fresh_dir(spark, "empty-ingest"))
+    assert tweets.read().count() == 0 and quarantine.read().count() == 0
+    never = CountTable(spark, fresh_dir(spark, "never-written"), ["actor"], ["string"])
+    assert never.snapshot().count() == 0 and never.snapshot().columns == ["actor", "count"]
