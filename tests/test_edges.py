@@ -189,3 +189,11 @@ def test_classic_relevance_prefers_rare_terms_and_short_texts(spark):
     assert sorted(by_kw[1]) == [(1, "1")]
     assert sorted(by_kw[0])[0] == (1, "3")
     assert len(by_kw[0]) == 3
+
+
+def test_command_line_runs_a_job(spark, sf001, tmp_path):
+    from plumage.__main__ import main
+
+    out = str(tmp_path / "top")
+    main(["counts.true_global_top_hashtags", sf001, out])
+    assert spark.read.parquet(out).count() == 20
