@@ -66,3 +66,16 @@ def test_upserted_counts_exact_after_replays_and_failure(spark, sf001, duck001,
         TX.upsert_counts(*args, max_files_per_trigger=1, after_batch=hook)
     table = TX.upsert_counts(*args, max_files_per_trigger=1)
     assert_same_rows(table.snapshot_by_order(), duck001.sql(B.COUNT_TABLE_UPSERT_SQL).fetchall())
+
+
+def test_user_updater_skips_replays_across_micro_batches(spark, sf001, duck001, slices_by_emission):
+    from plumage.plans.custom import country_counter
+
+    path, _ = slices_by_emission
+    state = fresh_dir(spark, "tx-updater")
+    args = (spark, _glob(path), f"{sf001}/tweet_messages.parquet", state,
+            lambda t: t.where(F.col("country_code").isNotNull()).select("txid", F.col("country_code").alias("country")),
+            country_counter, "txid long, country string, count long")
+    table = TX.apply_updater(*args, max_files_per_trigger=1)
+    totals = table.read().groupBy("country").agg(F.sum("count").cast("long").alias("count"))
+    assert_same_rows(totals, duck001.sql(B.COUNTRY_TWEETS_SQL).fetchall())
