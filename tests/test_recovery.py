@@ -89,3 +89,17 @@ def test_empty_stream_reads_as_empty_tables(spark):
     assert tweets.read().count() == 0 and quarantine.read().count() == 0
     never = CountTable(spark, fresh_dir(spark, "never-written"), ["actor"], ["string"])
     assert never.snapshot().count() == 0 and never.snapshot().columns == ["actor", "count"]
+
+
+def test_fanout_and_tap_over_several_micro_batches(spark, sf001, duck001, split_messages):
+    from plumage.plans.live import STREAM_FANOUT_SQL, STREAM_TAP_SQL
+
+    hashtags, urls = jobs.fanout(spark, split_messages, fresh_dir(spark, "fanout-split"), max_files_per_trigger=1)
+    assert hashtags.committed_batch() == 3
+    both = hashtags.read().select(F.lit("hashtag").alias("branch"), "tweet_id", "content_name").unionByName(
+        urls.read().select(F.lit("url").alias("branch"), "tweet_id", "content_name"))
+    assert_same_rows(both, duck001.sql(STREAM_FANOUT_SQL).fetchall())
+    trace = jobs.tap(spark, split_messages, fresh_dir(spark, "tap-split"), label="tweets", max_files_per_trigger=1)
+    assert_same_rows(trace.read().select("kafka_partition", "msg_offset", "value"), duck001.sql(STREAM_TAP_SQL).fetchall())
+    per_batch = trace.read().groupBy("partition_count").count().collect()
+    assert all(r.partition_count >= 1 for r in per_batch)
