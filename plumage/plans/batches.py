@@ -12,6 +12,7 @@ from plumage.plans.counts import COUNTRY_HASHTAGS
 from plumage.session import fresh_dir
 from plumage.sources.tables import table_path
 from plumage.streaming import transactional as TX
+from plumage.streaming.jobs import default_state_partitions
 
 
 def _paths(data_dir: str) -> tuple[str, str]:
@@ -21,7 +22,8 @@ def _paths(data_dir: str) -> tuple[str, str]:
 def replay_safe_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per txid: distinct messages, valid tweets and hashtag rows, each batch counted once."""
     b, m = _paths(data_dir)
-    table = TX.batch_totals(spark, b, m, fresh_dir(spark, "batch_totals"))
+    table = TX.batch_totals(spark, b, m, fresh_dir(spark, "batch_totals"),
+                            state_partitions=default_state_partitions(spark))
     return TX.read_batch_totals(table)
 
 
@@ -30,7 +32,7 @@ def count_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     b, m = _paths(data_dir)
     table = TX.upsert_counts(
         spark, b, m, fresh_dir(spark, "upsert_counts"), COUNTRY_HASHTAGS.rows,
-        list(COUNTRY_HASHTAGS.keys), ["string", "string"],
+        list(COUNTRY_HASHTAGS.keys), ["string", "string"], state_partitions=default_state_partitions(spark),
     )
     return table.snapshot_by_order()
 

@@ -13,6 +13,7 @@ from plumage.plans.common import requests, tweets
 from plumage.plans.counts import ACTORS, batch_counts
 from plumage.session import fresh_dir
 from plumage.sources.tables import request_stream, table_path
+from plumage.streaming.jobs import default_state_partitions
 from plumage.streaming.transactional import apply_updater
 
 
@@ -66,6 +67,7 @@ def custom_state_update(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda t: t.where(F.col("country_code").isNotNull()).select("txid", F.col("country_code").alias("country")),
         country_counter,
         "txid long, country string, count long",
+        state_partitions=default_state_partitions(spark),
     )
     return table.read().groupBy("country").agg(F.sum("count").cast("long").alias("count"))
 

@@ -38,7 +38,7 @@ def count_table(spark: SparkSession, data_dir: str, definition, **job_options) -
         fresh_dir(spark, definition.name),
         definition,
         KEY_TYPES[definition.name],
-        **job_options,
+        **{"state_partitions": jobs.default_state_partitions(spark), **job_options},
     )
 
 
@@ -136,35 +136,41 @@ def constants_per_request(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed table of valid tweets written by the streaming ingest job."""
-    tweets_table, _ = jobs.ingest(spark, table_path(data_dir, "tweet_messages"), fresh_dir(spark, "ingest"))
+    tweets_table, _ = jobs.ingest(spark, table_path(data_dir, "tweet_messages"), fresh_dir(spark, "ingest"),
+                                    state_partitions=jobs.default_state_partitions(spark))
     return tweets_table.read()
 
 
 def quarantined_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected messages written by the streaming ingest job."""
-    _, quarantine = jobs.ingest(spark, table_path(data_dir, "tweet_messages"), fresh_dir(spark, "ingest"))
+    _, quarantine = jobs.ingest(spark, table_path(data_dir, "tweet_messages"), fresh_dir(spark, "ingest"),
+                                    state_partitions=jobs.default_state_partitions(spark))
     return quarantine.read()
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw message stream as read: partition, offset, broker time, value."""
-    return jobs.raw_stream(spark, table_path(data_dir, "tweet_messages"), fresh_dir(spark, "raw")).read()
+    return jobs.raw_stream(spark, table_path(data_dir, "tweet_messages"), fresh_dir(spark, "raw"),
+                           state_partitions=jobs.default_state_partitions(spark)).read()
 
 
 def stream_tap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw message as logged by the tap, unparsed."""
-    return jobs.tap(spark, table_path(data_dir, "tweet_messages"), fresh_dir(spark, "tap")).read()
+    return jobs.tap(spark, table_path(data_dir, "tweet_messages"), fresh_dir(spark, "tap"),
+                    state_partitions=jobs.default_state_partitions(spark)).read()
 
 
 def partition_trace(spark: SparkSession, data_dir: str, label: str = "tweets") -> DataFrame:
     """Every raw message tagged with a label and the partition that processed it."""
-    trace = jobs.tap(spark, table_path(data_dir, "tweet_messages"), fresh_dir(spark, "trace"), label=label)
+    trace = jobs.tap(spark, table_path(data_dir, "tweet_messages"), fresh_dir(spark, "trace"), label=label,
+                     state_partitions=jobs.default_state_partitions(spark))
     return trace.read().select("kafka_partition", "msg_offset", "value", "label", "partition_id", "partition_count")
 
 
 def stream_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both branches of the fan-out job: hashtag rows and URL rows."""
-    hashtags, urls = jobs.fanout(spark, table_path(data_dir, "tweet_messages"), fresh_dir(spark, "fanout"))
+    hashtags, urls = jobs.fanout(spark, table_path(data_dir, "tweet_messages"), fresh_dir(spark, "fanout"),
+                                 state_partitions=jobs.default_state_partitions(spark))
     return (
         hashtags.read().select(F.lit("hashtag").alias("branch"), "tweet_id", "content_name")
         .unionByName(urls.read().select(F.lit("url").alias("branch"), "tweet_id", "content_name"))

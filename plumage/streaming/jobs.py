@@ -66,8 +66,31 @@ def use_rocksdb_state(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
 
 
-def _run(df: DataFrame, checkpoint: str, sink, output_mode: str, trigger: dict | None, name: str):
-    use_rocksdb_state(df.sparkSession)
+def default_state_partitions(spark: SparkSession) -> int:
+    """State partitions for a job started on a fresh checkpoint: one per core of
+    the cluster, capped by the session's shuffle partitions."""
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(shuffle, spark.sparkContext.defaultParallelism))
+
+
+def _run(
+    df: DataFrame,
+    checkpoint: str,
+    sink,
+    output_mode: str,
+    trigger: dict | None,
+    name: str,
+    state_partitions: int | None = None,
+):
+    """Start the query, wait for it, and return it.
+
+    ``state_partitions`` sets the shuffle (and state) partitions of a query
+    starting on a new checkpoint; a restarted query keeps the number stored
+    in its checkpoint.  The session setting is changed only while the query
+    starts, because the query keeps its own copy of the session from then on.
+    """
+    spark = df.sparkSession
+    use_rocksdb_state(spark)
     writer = (
         df.writeStream.queryName(f"{name}_{abs(hash(checkpoint)) % 10**8}")
         .outputMode(output_mode)
@@ -75,7 +98,13 @@ def _run(df: DataFrame, checkpoint: str, sink, output_mode: str, trigger: dict |
         .foreachBatch(sink)
     )
     writer = writer.trigger(**(trigger or {"availableNow": True}))
-    query = writer.start()
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    if state_partitions:
+        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        query = writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
     query.awaitTermination()
     return query
 
@@ -99,6 +128,7 @@ def maintain_counts(
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
     after_batch: BatchHook | None = None,
+    state_partitions: int | None = None,
 ) -> CountTable:
     """Keep the all-time count table of a count definition up to date.
 
@@ -118,7 +148,7 @@ def maintain_counts(
         if after_batch is not None:
             after_batch(batch_id)
 
-    _run(counts, f"{state_dir}/checkpoint", sink, "update", trigger, definition.name)
+    _run(counts, f"{state_dir}/checkpoint", sink, "update", trigger, definition.name, state_partitions=state_partitions)
     return table
 
 
@@ -132,6 +162,7 @@ def ingest(
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
     after_batch: BatchHook | None = None,
+    state_partitions: int | None = None,
 ) -> tuple[BatchTable, BatchTable]:
     """Parse the message stream into a typed tweets table and a quarantine table.
 
@@ -158,7 +189,7 @@ def ingest(
         if after_batch is not None:
             after_batch(batch_id)
 
-    _run(stream, f"{state_dir}/checkpoint", sink, "append", trigger, "ingest")
+    _run(stream, f"{state_dir}/checkpoint", sink, "append", trigger, "ingest", state_partitions=state_partitions)
     return tweets_table, quarantine
 
 
@@ -173,6 +204,7 @@ def tap(
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
     console: bool = False,
+    state_partitions: int | None = None,
 ) -> BatchTable:
     """Log every raw message as it arrives, unparsed and not de-duplicated.
 
@@ -206,12 +238,18 @@ def tap(
         trace.commit(batch_id, total)
         log.info("batch %s of %s: %s rows", batch_id, label or "tap", total)
 
-    _run(stream, f"{state_dir}/checkpoint", sink, "append", trigger, "tap")
+    _run(stream, f"{state_dir}/checkpoint", sink, "append", trigger, "tap", state_partitions=state_partitions)
     return trace
 
 
-def raw_stream(spark: SparkSession, messages_path: str, state_dir: str, trigger: dict | None = None,
-               max_files_per_trigger: int | None = None) -> BatchTable:
+def raw_stream(
+    spark: SparkSession,
+    messages_path: str,
+    state_dir: str,
+    trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
+    state_partitions: int | None = None,
+) -> BatchTable:
     """Land the raw message stream (partition, offset, broker time, value) as read."""
     out = BatchTable(spark, f"{state_dir}/raw", RAW_DDL)
     stream = message_source(spark, messages_path, max_files_per_trigger).select(
@@ -222,7 +260,7 @@ def raw_stream(spark: SparkSession, messages_path: str, state_dir: str, trigger:
         out.write(batch, batch_id)
         out.commit(batch_id)
 
-    _run(stream, f"{state_dir}/checkpoint", sink, "append", trigger, "ingest_raw")
+    _run(stream, f"{state_dir}/checkpoint", sink, "append", trigger, "ingest_raw", state_partitions=state_partitions)
     return out
 
 
@@ -235,6 +273,7 @@ def fanout(
     state_dir: str,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
+    state_partitions: int | None = None,
 ) -> tuple[BatchTable, BatchTable]:
     """Parse each micro-batch once and write a hashtag branch and a URL branch
     to separate sinks."""
@@ -252,7 +291,7 @@ def fanout(
         hashtags.commit(batch_id)
         urls.commit(batch_id)
 
-    _run(stream, f"{state_dir}/checkpoint", sink, "append", trigger, "fanout")
+    _run(stream, f"{state_dir}/checkpoint", sink, "append", trigger, "fanout", state_partitions=state_partitions)
     return hashtags, urls
 
 
@@ -266,6 +305,7 @@ def maintain_index(
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
     after_batch: BatchHook | None = None,
+    state_partitions: int | None = None,
 ) -> tuple[BatchTable, BatchTable]:
     """Keep the documents table and the term postings of the search index.
 
@@ -297,5 +337,5 @@ def maintain_index(
         if after_batch is not None:
             after_batch(batch_id)
 
-    _run(new_docs, f"{state_dir}/checkpoint", sink, "append", trigger, "search_index")
+    _run(new_docs, f"{state_dir}/checkpoint", sink, "append", trigger, "search_index", state_partitions=state_partitions)
     return docs_table, post_table

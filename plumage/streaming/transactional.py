@@ -59,10 +59,11 @@ def run_transactional(
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
     name: str = "transactional",
+    state_partitions: int | None = None,
 ) -> None:
     """Feed each micro-batch of slices to ``handle(slices, batch_id)`` with a checkpoint."""
     _run(stream_slices(spark, batches_path, max_files_per_trigger), f"{state_dir}/checkpoint",
-         handle, "append", trigger, name)
+         handle, "append", trigger, name, state_partitions=state_partitions)
 
 
 # Replay-safe per-batch totals ------------------------------------------------------
@@ -76,6 +77,7 @@ def batch_totals(
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
     after_batch: BatchHook | None = None,
+    state_partitions: int | None = None,
 ) -> BatchTable:
     """Per (txid, partition): distinct messages, valid tweets and hashtag rows.
 
@@ -116,7 +118,7 @@ def batch_totals(
         if after_batch is not None:
             after_batch(batch_id)
 
-    run_transactional(spark, batches_path, state_dir, handle, trigger, max_files_per_trigger, "batch_totals")
+    run_transactional(spark, batches_path, state_dir, handle, trigger, max_files_per_trigger, "batch_totals", state_partitions=state_partitions)
     return table
 
 
@@ -150,6 +152,7 @@ def upsert_counts(
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
     after_batch: BatchHook | None = None,
+    state_partitions: int | None = None,
 ) -> CountTable:
     """After each txid, write the absolute count of every key it touched.
 
@@ -184,7 +187,7 @@ def upsert_counts(
         if after_batch is not None:
             after_batch(batch_id)
 
-    run_transactional(spark, batches_path, state_dir, handle, trigger, max_files_per_trigger, "upsert_counts")
+    run_transactional(spark, batches_path, state_dir, handle, trigger, max_files_per_trigger, "upsert_counts", state_partitions=state_partitions)
     return table
 
 
@@ -201,6 +204,7 @@ def apply_updater(
     schema: str,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
+    state_partitions: int | None = None,
 ) -> BatchTable:
     """Hand each micro-batch's rows, partition by partition, to a user bulk writer.
 
@@ -224,5 +228,5 @@ def apply_updater(
         table.commit(batch_id)
         applied.commit(batch_id)
 
-    run_transactional(spark, batches_path, state_dir, handle, trigger, max_files_per_trigger, "state_updater")
+    run_transactional(spark, batches_path, state_dir, handle, trigger, max_files_per_trigger, "state_updater", state_partitions=state_partitions)
     return table
