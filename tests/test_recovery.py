@@ -103,3 +103,22 @@ def test_fanout_and_tap_over_several_micro_batches(spark, sf001, duck001, split_
     assert_same_rows(trace.read().select("kafka_partition", "msg_offset", "value"), duck001.sql(STREAM_TAP_SQL).fetchall())
     per_batch = trace.read().groupBy("partition_count").count().collect()
     assert all(r.partition_count >= 1 for r in per_batch)
+
+
+def test_streamed_requests_are_answered_like_a_table(spark, sf001, duck001):
+    from plumage.operators.joins import lookup_counts
+    from plumage.plans.live import COUNT_PER_ACTOR_SQL
+    from plumage.streaming.requests import serve_requests
+
+    landed = fresh_dir(spark, "requests-landing")
+    spark.read.parquet(f"{sf001}/rpc_requests.parquet").repartition(3, "request_id").write.parquet(landed)
+    counts = jobs.maintain_counts(spark, f"{sf001}/tweet_messages.parquet", fresh_dir(spark, "actors"),
+                                  C.ACTORS, ["string"])
+
+    def answer(batch):
+        return lookup_counts(batch, ["args"], counts.snapshot(), ["actor"]).select("request_id", "args", "count")
+
+    answers = serve_requests(spark, landed, "count_per_actor", fresh_dir(spark, "serve"), answer,
+                             "request_id long, args string, count long", max_files_per_trigger=1)
+    assert answers.committed_batch() == 2
+    assert_same_rows(answers.read(), duck001.sql(COUNT_PER_ACTOR_SQL).fetchall())
