@@ -152,7 +152,8 @@ per AS (SELECT CAST(broker_ts AT TIME ZONE 'UTC' AS DATE) AS day, count(*)::BIGI
   FROM checked GROUP BY ALL)
 SELECT day, landed_rows, messages, valid_tweets, malformed, not_a_tweet FROM landed JOIN per USING (day)"""
 
-REDELIVERED_TWEETS_SQL = _V + """SELECT tweet_id, count(*)::BIGINT AS messages, min(broker_ts) AS first_broker_ts
+REDELIVERED_TWEETS_SQL = _V + """SELECT tweet_id, count(*)::BIGINT AS messages,
+  min(broker_ts) AT TIME ZONE 'UTC' AS first_broker_ts
 FROM valid GROUP BY tweet_id HAVING count(*) >= 2"""
 
 COUNTRY_TWEETS_SQL = _V + _SLICES + """

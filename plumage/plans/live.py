@@ -197,7 +197,8 @@ CONSTANTS_FANOUT_SQL = f"""SELECT r.request_id, r.args, k.follower_class FROM rp
 WHERE r.function_name = 'hashtag_count'"""
 INGEST_TWEETS_SQL = VALID_TWEETS_SQL + """SELECT kafka_partition, msg_offset, tweet_id, created_at, text, user_id,
   screen_name, user_lang, followers_count, country_code, has_place, hashtags, urls FROM valid"""
-STREAM_INGEST_SQL = "SELECT kafka_partition, msg_offset, broker_ts, value FROM tweet_messages"
+STREAM_INGEST_SQL = """SELECT kafka_partition, msg_offset, broker_ts AT TIME ZONE 'UTC' AS broker_ts, value
+FROM tweet_messages"""
 STREAM_TAP_SQL = "SELECT kafka_partition, msg_offset, value FROM tweet_messages"
 STREAM_FANOUT_SQL = VALID_TWEETS_SQL + """SELECT 'hashtag' AS branch, tweet_id, unnest(hashtags) AS content_name FROM valid
 UNION ALL SELECT 'url', tweet_id, unnest(urls) FROM valid"""
