@@ -317,8 +317,10 @@ def maintain_index(
     """
     docs_table = BatchTable(spark, f"{state_dir}/documents", DOCUMENTS_DDL)
     post_table = BatchTable(spark, f"{state_dir}/postings", POSTINGS_DDL)
-    stream = unique_messages(message_source(spark, messages_path, max_files_per_trigger), ["tweet_id", "text"])
-    new_docs = stream.select("tweet_id", "text").dropDuplicates(["tweet_id"])
+    # Copies of a message carry the same tweet id, so de-duplicating on the id
+    # alone covers both copies and redeliveries with one stateful operator.
+    typed = flatten_tweets(parse_messages(message_source(spark, messages_path, max_files_per_trigger)))
+    new_docs = typed.select("tweet_id", "text").dropDuplicates(["tweet_id"])
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         docs = batch.persist()
