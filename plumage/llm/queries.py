@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumage.llm import fingerprints, simhash, tokenizer
+from plumage.llm import (decontamination, fingerprints, html_text, line_dedup, personal_data, secrets, simhash,
+                         tokenizer, toxicity, warc)
+from plumage.session import fresh_dir
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -40,3 +42,65 @@ def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return coded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
                         F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
                         F.sha2(tokenizer.decode(F.col("ids"), ranks), 256).alias("decoded_sha256"))
+
+
+def line_digest(spans: Column) -> Column:
+    """kind:start:end of each span, joined by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def span_report(found: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
+    """Counts of the given kinds, a digest of their spans, and all spans as text."""
+    def of(*wanted: str) -> Column:
+        return F.filter("spans", lambda s: s["kind"].isin(*wanted))
+
+    counts = [F.size(of(kind)).cast("bigint").alias(f"n_{kind}") for kind in kinds]
+    return found.select("doc_id", *counts, F.sha2(line_digest(of(*kinds)), 256).alias("base_sha256"),
+                        line_digest(F.col("spans")).alias("spans"))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in all documents."""
+    found = table(spark, data_dir, "documents").select("doc_id", secrets.find_secrets(F.col("text")).alias("spans"))
+    return span_report(found, secrets.BASE_KINDS)
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in all documents."""
+    found = personal_data.find_personal_data(table(spark, data_dir, "documents").select("doc_id", "text"))
+    return span_report(found, personal_data.BASE_KINDS)
+
+
+def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents without the lines that their source repeats."""
+    return line_dedup.drop_boilerplate(table(spark, data_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Capture index of all pages, read back from WARC archives written for them."""
+    path = fresh_dir(spark, "warc")
+    pages = table(spark, data_dir, "pages").withColumn("captured_at", F.lit("2026-01-01T00:00:00Z"))
+    warc.write_archives(pages, path)
+    index = warc.capture_index(spark, path)
+    return index.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to",
+                        "url_key", "captured_at", "archive", "record_no")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of all documents, learned from three quarters of the labelled ones."""
+    docs = table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = toxicity.train(docs.join(table(spark, data_dir, "labels"), "doc_id").where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= toxicity.DEFAULT_THRESHOLD).cast("int"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark items found in any document."""
+    return decontamination.find_leaks(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of all web pages."""
+    found = html_text.main_text(table(spark, data_dir, "pages"))
+    return found.withColumn("n_chars", F.length("text").cast("bigint"))
