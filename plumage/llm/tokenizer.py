@@ -28,7 +28,8 @@ PARTS = re.compile(r"[ \t\n\r\x0b\x0c]*[^ \t\n\r\x0b\x0c]+|[ \t\n\r\x0b\x0c]+")
 CAREFUL_CUTS = re.compile(r"(?<=\S)(?=[ \t\n\r\x0b\x0c])")
 OTHER_SPACE = re.compile(r"[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 LONG_SPACE = re.compile(r"\s{1000,}")
-MAX_KNOWN = 300_000  # parts whose ids a task remembers
+MAX_KNOWN = 100_000  # parts whose ids a task remembers
+ROWS = 200  # held as Python objects at a time
 
 
 class ByteBpe:
@@ -76,6 +77,10 @@ class ByteBpe:
         return self.encoding.decode_bytes(ids)
 
 
+def slices(batch: pa.Array) -> Iterator[pa.Array]:
+    return (batch.slice(i, ROWS) for i in range(0, len(batch), ROWS))
+
+
 def encode(text: Column, rank_file: bytes) -> Column:
     """Token ids (array of int) of each text; a null text counts as empty and gets no ids."""
 
@@ -83,7 +88,7 @@ def encode(text: Column, rank_file: bytes) -> Column:
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = ByteBpe(rank_file)
         for batch in batches:
-            each = [bpe.encode(x or "") for x in batch.to_pylist()]
+            each = [bpe.encode(x or "") for part in slices(batch) for x in part.to_pylist()]
             offsets = np.zeros(len(each) + 1, np.int32)
             np.cumsum([len(x) for x in each], out=offsets[1:])
             flat = np.concatenate(each) if each else np.empty(0, np.int32)
@@ -99,7 +104,7 @@ def decode(ids: Column, rank_file: bytes) -> Column:
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = ByteBpe(rank_file)
         for batch in batches:
-            yield pa.array([bpe.decode(x or []) for x in batch.to_pylist()], pa.binary())
+            yield pa.array((bpe.decode(x or []) for part in slices(batch) for x in part.to_pylist()), pa.binary())
 
     return decoded(ids)
 
