@@ -13,8 +13,8 @@ def components(links: DataFrame) -> DataFrame:
 
     ``links`` has columns (a, b).  In every round each node joins the first of
     its neighbours and itself, and links are redrawn between the joined nodes.
-    Rounds take the order of the ids, which folds stars at once, and random
-    orders, which shorten chains by a constant factor, in turn.  Rounds are
+    Two rounds in three take the order of the ids, which folds stars at once; random
+    orders in the third shorten chains by a constant factor.  Rounds are
     written to ``spark.checkpoint.dir``, so a lost executor costs no earlier one.
     """
     apart = links.where("a <> b")
@@ -44,5 +44,5 @@ def components(links: DataFrame) -> DataFrame:
 
 def placed(node: str, turn: int) -> Column:
     """The node with its place in the order of this turn."""
-    place = F.xxhash64(node, F.lit(turn)) if turn % 2 else F.lit(0).cast("bigint")
+    place = F.xxhash64(node, F.lit(turn)) if turn % 3 == 2 else F.lit(0).cast("bigint")
     return F.struct(place.alias("place"), F.col(node).alias("node"))
