@@ -196,8 +196,11 @@ def searcher(items: pa.ChunkedArray, item_texts: list[bytes], idf: np.ndarray, b
         sums[half[used][starts]] = np.add.reduceat(folded[each[used]], starts, axis=0)
         passages = sums[:-1] + sums[1:]
         norms = np.sqrt(square[:-1] + square[1:]) + 1e-9
+        # a passage that is too short in the latent space is close to no item
+        near = np.flatnonzero(np.einsum("ij,ij->i", passages, passages) >= (MIN_COSINE * norms) ** 2)
         best: dict[tuple[int, int], float] = {}
-        for at, item in np.argwhere(passages @ latent >= MIN_COSINE * norms[:, None]).tolist():
+        for row, item in np.argwhere(passages[near] @ latent >= MIN_COSINE * norms[near, None]).tolist():
+            at = int(near[row])
             wanted = item_words[item]
             text = int(np.searchsorted(half_first, at, "right")) - 1
             begin = first[text] + (at - half_first[text]) * HALF
