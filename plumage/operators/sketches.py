@@ -34,17 +34,18 @@ def misra_gries(df: DataFrame, column: str, k: int) -> DataFrame:
 
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts: dict = {}
+        rows = 0
         for pdf in batches:
             for value, n in pdf[column].value_counts(dropna=True).items():
                 counts[value] = counts.get(value, 0) + int(n)
-        rows = sum(counts.values())
-        ordered = sorted(counts.items(), key=lambda kv: -kv[1])
-        # Subtracting the (k+1)-th largest count keeps at most k counters and
-        # undercounts each value by at most partition_rows / (k + 1).
-        cut = ordered[k][1] if len(ordered) > k else 0
-        kept = [(v, n - cut) for v, n in ordered[:k] if n - cut > 0]
-        kept.append((None, rows))
-        yield pd.DataFrame.from_records(kept, columns=[column, "est_count"])
+                rows += int(n)
+            # Subtracting the (k+1)-th largest count keeps at most k counters.
+            # Each cut takes k + 1 times itself off the total, so all cuts
+            # together undercount a value by at most partition_rows / (k + 1).
+            ordered = sorted(counts.items(), key=lambda kv: -kv[1])
+            cut = ordered[k][1] if len(ordered) > k else 0
+            counts = {v: n - cut for v, n in ordered[:k] if n > cut}
+        yield pd.DataFrame.from_records([*counts.items(), (None, rows)], columns=[column, "est_count"])
 
     partial = df.select(column).where(F.col(column).isNotNull()).mapInPandas(summarize, schema)
     return partial.groupBy(column).agg(F.sum("est_count").cast("long").alias("est_count"))

@@ -12,7 +12,7 @@ from plumage.plans.common import messages, requests, tweets
 from plumage.sources.tables import request_stream
 
 # Relative standard deviation of the HyperLogLog++ estimates.
-DISTINCT_RSD = 0.02
+SKETCH_BITS = 12  # of a HyperLogLog sketch; its lists are near exact while small
 
 
 def approx_top_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +30,7 @@ def approx_distinct_authors_per_hashtag(spark: SparkSession, data_dir: str) -> D
     """Estimated distinct user ids per hashtag text."""
     rows = hashtag_rows(_valid_without_dedup(spark, data_dir, "user_id", "hashtags"), "user_id")
     return rows.groupBy("content_name").agg(
-        F.approx_count_distinct("user_id", DISTINCT_RSD).cast("long").alias("est_authors"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", F.lit(SKETCH_BITS))).cast("long").alias("est_authors"))
 
 
 def approx_distinct_hashtags_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +38,7 @@ def approx_distinct_hashtags_per_country(spark: SparkSession, data_dir: str) ->
     geo = only_geo(_valid_without_dedup(spark, data_dir, "country_code", "hashtags"))
     rows = hashtag_rows(geo.withColumnRenamed("country_code", "country"), "country")
     return rows.groupBy("country").agg(
-        F.approx_count_distinct("content_name", DISTINCT_RSD).cast("long").alias("est_hashtags"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("content_name", F.lit(SKETCH_BITS))).cast("long").alias("est_hashtags"))
 
 
 def approx_hashtag_count_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,9 +39,9 @@ def count_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_hashtag_url_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tweet's hashtags joined with its URLs on tweet id, within one txid only."""
-    msgs = assign_txids(messages(spark, data_dir), batches(spark, data_dir))
-    typed = distinct_messages(flatten_tweets(parse_messages(msgs), "txid").select(
-        *MESSAGE_KEY, "txid", "tweet_id", "hashtags", "urls"))
+    parsed = flatten_tweets(parse_messages(messages(spark, data_dir))).select(
+        *MESSAGE_KEY, "tweet_id", "hashtags", "urls")
+    typed = distinct_messages(assign_txids(parsed, batches(spark, data_dir)))
     left = hashtag_rows(typed, "txid", "tweet_id").withColumnRenamed("content_name", "hashtag")
     right = url_rows(typed, "txid", "tweet_id")
     return batch_inner_join(left, right, ["tweet_id"], "txid").select("txid", "tweet_id", "hashtag", "url")

@@ -18,7 +18,7 @@ def created_time(created_at: str = "created_at") -> F.Column:
 
     The weekday is dropped before parsing; text that does not parse gives null.
     """
-    return F.try_to_timestamp(F.substring(created_at, 5, 64), F.lit("MMM dd HH:mm:ss Z yyyy"))
+    return F.try_to_timestamp(F.substr(created_at, F.lit(5)), F.lit("MMM dd HH:mm:ss Z yyyy"))
 
 
 def arrival_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,7 +32,9 @@ def _max_marker(spark: SparkSession, path: str, column: str) -> int | None:
     try:
         markers = spark.read.schema(_MARKER_SCHEMAS[column]).parquet(path)
         row = markers.agg(F.max(column).alias("m")).first()
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     return None if row is None or row["m"] is None else int(row["m"])
 
@@ -48,7 +50,15 @@ class BatchTable:
     # writing ---------------------------------------------------------------------
 
     def write(self, df: DataFrame, batch_id: int, partition_by: Sequence[str] = ()) -> None:
-        """Overwrite the rows of batch ``batch_id`` (does not commit them)."""
+        """Write the rows of batch ``batch_id`` (does not commit them).
+
+        What a failed attempt left is overwritten; a committed batch, which
+        readers may be using, is left alone.  Its rows are still computed, as
+        stateful queries need all of their output to be read.
+        """
+        if self._is_committed(batch_id):
+            df.write.format("noop").mode("overwrite").save()
+            return
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -56,11 +66,17 @@ class BatchTable:
 
     def commit(self, batch_id: int, rows: int | None = None) -> None:
         """Make batch ``batch_id`` and all earlier ones visible to readers."""
+        if self._is_committed(batch_id):
+            return
         marker = self.spark.createDataFrame(
             [(int(batch_id), rows)], "batch_id long, rows long"
         ).coalesce(1)
         marker.write.mode("overwrite").parquet(f"{self.path}/_commits/batch_id={batch_id}")
 
+    def _is_committed(self, batch_id: int) -> bool:
+        done = self.committed_batch()
+        return done is not None and batch_id <= done
+
     # reading ---------------------------------------------------------------------
 
     def committed_batch(self) -> int | None:
@@ -114,17 +130,25 @@ class BatchTable:
             out = out.unionByName(p)
         return out
 
-    def compact(self, result: DataFrame | None = None, partition_by: Sequence[str] = ()) -> int | None:
+    def rows_upto(self, batch_id: int) -> DataFrame:
+        """What readers see once ``batch_id`` is the newest committed batch."""
+        return self.read(before=batch_id + 1)
+
+    def compact(self, partition_by: Sequence[str] = ()) -> int | None:
         """Fold every committed batch into one base version and switch readers to it.
 
         Readers pick the newest compaction marker, so the switch is atomic; the
         base is written before its marker, and batches after it (including the
-        newest uncompacted one) stay readable.  Returns the new version.
+        newest uncompacted one) stay readable.  The newest commit is looked up once,
+        so a batch that is committed meanwhile is neither lost nor read twice.
+        Returns the new version.
         """
         upto = self.committed_batch()
         if upto is None or upto == self.compacted_version():
             return self.compacted_version()
-        snapshot = self.read() if result is None else result
+        snapshot = self.rows_upto(upto)
+        if partition_by:
+            snapshot = snapshot.hint("rebalance", *partition_by)  # splits large ones
         writer = snapshot.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -162,9 +186,12 @@ class CountTable(BatchTable):
         self.write(counts.select(*self.keys, F.col("count").cast("long")), batch_id)
         self.commit(batch_id)
 
-    def snapshot(self) -> DataFrame:
-        """One row per key with its latest committed count."""
-        upto = self.committed_batch()
+    def rows_upto(self, batch_id: int) -> DataFrame:
+        return self.snapshot(batch_id)
+
+    def snapshot(self, upto: int | None = None) -> DataFrame:
+        """One row per key with its latest committed count (of the batches up to ``upto``)."""
+        upto = self.committed_batch() if upto is None else upto
         version = self.compacted_version()
         parts = []
         if version is not None:
@@ -182,16 +209,17 @@ class CountTable(BatchTable):
         return rows.groupBy(*self.keys).agg(F.max_by("count", "batch_id").alias("count"))
 
     def snapshot_by_order(self, before: int | None = None) -> DataFrame:
-        """Latest count per key by the table's own order column (such as a txid),
-        from committed batches (with ``before``: only those with a smaller id)."""
+        """Latest count per key, by batch and then by the table's own order column
+        (such as a txid), from committed batches (with ``before``: only those with a smaller id)."""
         upto = self.committed_batch()
         if before is not None and upto is not None:
             upto = min(upto, before - 1) if before > 0 else None
         rows = self.batches(upto=upto) if upto is not None else None
         if rows is None:
             return self._empty().select(*self.keys, "count")
-        return rows.groupBy(*self.keys).agg(F.max_by("count", self.order).alias("count"))
+        newest = F.struct("batch_id", self.order)  # txids may land out of order
+        return rows.groupBy(*self.keys).agg(F.max_by("count", newest).alias("count"))
 
     def compact_counts(self) -> int | None:
-        return self.compact(self.snapshot())
+        return self.compact()
 

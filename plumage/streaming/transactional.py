@@ -31,8 +31,15 @@ def stream_slices(spark: SparkSession, batches_path: str, max_files_per_trigger:
     return reader.parquet(_as_glob(batches_path))
 
 
-def messages_of(spark: SparkSession, messages_path: str, slices: DataFrame) -> DataFrame:
-    """Raw messages covered by ``slices``, each with its ``txid``.
+SLICE_KEY = ["txid", "kafka_partition"]
+
+
+def messages_of(spark: SparkSession, messages_path: str, slices: DataFrame,
+                project: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Messages covered by ``slices``, each with its ``txid``, once.
+
+    ``project`` cuts the raw messages down to what is needed, before they are
+    matched with slices and de-duplicated, so bodies are not shuffled.
 
     The offset bounds of the micro-batch per topic partition (one small row
     per partition) become literal filters, so the Parquet scan skips row
@@ -41,14 +48,11 @@ def messages_of(spark: SparkSession, messages_path: str, slices: DataFrame) -> D
     bounds = slices.groupBy("kafka_partition").agg(
         F.min("start_offset").alias("lo"), F.max("next_offset").alias("hi")).collect()
     msgs = read_messages(spark, messages_path)
-    if bounds:
-        cond = None
-        for b in bounds:
-            part = (F.col("kafka_partition") == b["kafka_partition"]) & \
-                (F.col("msg_offset") >= b["lo"]) & (F.col("msg_offset") < b["hi"])
-            cond = part if cond is None else cond | part
-        msgs = msgs.where(cond)
-    return assign_txids(msgs, slices)
+    wanted = F.lit(False)  # a batch without slices reads nothing
+    for b in bounds:
+        wanted = wanted | ((F.col("kafka_partition") == b["kafka_partition"])
+                           & (F.col("msg_offset") >= b["lo"]) & (F.col("msg_offset") < b["hi"]))
+    return distinct_messages(assign_txids(project(msgs.where(wanted)), slices))
 
 
 def run_transactional(
@@ -90,18 +94,15 @@ def batch_totals(
     def handle(slices: DataFrame, batch_id: int) -> None:
         s = first_attempt_slices(slices).persist()
         try:
-            msgs = distinct_messages(messages_of(spark, messages_path, s).select("txid", *MESSAGE_KEY, "value"))
-            parsed = parse_messages(msgs)
             tags = F.filter(
                 F.transform(F.coalesce(F.col("tweet.entities.hashtags"), F.array()), lambda h: h["text"]),
                 lambda x: x.isNotNull(),
             )
-            per_message = parsed.select(
-                "txid",
-                "kafka_partition",
+            per_message = messages_of(spark, messages_path, s, lambda raw: parse_messages(raw).select(
+                *MESSAGE_KEY,
                 F.col("reason").isNull().alias("_valid"),
                 F.when(F.col("reason").isNull(), F.size(tags)).otherwise(0).alias("_tags"),
-            )
+            ))
             per_slice = per_message.groupBy("txid", "kafka_partition").agg(
                 F.count(F.lit(1)).alias("messages"),
                 F.count(F.when(F.col("_valid"), 1)).alias("valid_tweets"),
@@ -134,11 +135,14 @@ def read_batch_totals(table: BatchTable) -> DataFrame:
 
 
 def _not_yet_applied(slices: DataFrame, applied: BatchTable, batch_id: int) -> DataFrame:
-    """Slices whose txid no earlier micro-batch applied (a replayed txid is skipped)."""
+    """Slices that no earlier micro-batch applied (a replayed one is skipped).
+
+    The partitions of one txid may land in different micro-batches.
+    """
     done = applied.committed_batch()
     if done is None or batch_id == 0:
         return slices
-    return slices.join(applied.read(before=batch_id).select("txid").distinct(), "txid", "left_anti")
+    return slices.join(applied.read(before=batch_id).select(*SLICE_KEY).distinct(), SLICE_KEY, "left_anti")
 
 
 def upsert_counts(
@@ -157,20 +161,19 @@ def upsert_counts(
     """After each txid, write the absolute count of every key it touched.
 
     ``rows_of(tweets, "txid")`` turns the typed valid tweets into rows keyed
-    by ``keys`` that carry the ``txid``.  Txids already applied are skipped, so a replayed batch
+    by ``keys`` that carry the ``txid``.  Slices already applied are skipped, so a replayed batch
     rewrites nothing new; within a micro-batch, counts are cumulated in txid
     order on top of the committed counts of the touched keys.
     """
     table = CountTable(spark, f"{state_dir}/table", keys, key_types, order="txid")
-    applied = BatchTable(spark, f"{state_dir}/applied", "txid long")
+    applied = BatchTable(spark, f"{state_dir}/applied", "txid long, kafka_partition int")
 
     def handle(slices: DataFrame, batch_id: int) -> None:
         # A re-run of this micro-batch must see only earlier batches, never
         # what its own failed attempt may already have committed.
         s = _not_yet_applied(first_attempt_slices(slices), applied, batch_id).persist()
         try:
-            msgs = distinct_messages(messages_of(spark, messages_path, s))
-            typed = flatten_tweets(parse_messages(msgs), "txid")
+            typed = messages_of(spark, messages_path, s, lambda raw: flatten_tweets(parse_messages(raw)))
             deltas = rows_of(typed, "txid").groupBy(*keys, "txid").agg(F.count(F.lit(1)).alias("_delta"))
             prior = table.snapshot_by_order(before=batch_id).join(deltas.select(*keys).distinct(), keys, "left_semi")
             w = Window.partitionBy(*keys).orderBy("txid").rowsBetween(Window.unboundedPreceding, 0)
@@ -179,7 +182,7 @@ def upsert_counts(
                 (F.coalesce(F.col("_prior"), F.lit(0)) + F.sum("_delta").over(w)).alias("count"),
             )
             table.write(absolute.select(*keys, "count", "txid"), batch_id)
-            applied.write(s.select("txid").distinct(), batch_id)
+            applied.write(s.select(*SLICE_KEY).distinct(), batch_id)
         finally:
             s.unpersist()
         table.commit(batch_id)
@@ -211,18 +214,17 @@ def apply_updater(
     ``prepare`` turns the typed valid tweets (with ``txid``) into the rows the
     writer wants; ``updater`` is called once per partition with an iterator of
     pandas DataFrames and yields the state updates it makes (``schema``).
-    Txids already applied are skipped, so a replay changes nothing.
+    Slices already applied are skipped, so a replay changes nothing.
     """
     table = BatchTable(spark, f"{state_dir}/state", schema)
-    applied = BatchTable(spark, f"{state_dir}/applied", "txid long")
+    applied = BatchTable(spark, f"{state_dir}/applied", "txid long, kafka_partition int")
 
     def handle(slices: DataFrame, batch_id: int) -> None:
         s = _not_yet_applied(first_attempt_slices(slices), applied, batch_id).persist()
         try:
-            msgs = distinct_messages(messages_of(spark, messages_path, s))
-            rows = prepare(flatten_tweets(parse_messages(msgs), "txid"))
+            rows = prepare(messages_of(spark, messages_path, s, lambda raw: flatten_tweets(parse_messages(raw))))
             table.write(rows.mapInPandas(updater, schema), batch_id)
-            applied.write(s.select("txid").distinct(), batch_id)
+            applied.write(s.select(*SLICE_KEY).distinct(), batch_id)
         finally:
             s.unpersist()
         table.commit(batch_id)
