@@ -193,7 +193,10 @@ def searcher(items: pa.ChunkedArray, item_texts: list[bytes], idf: np.ndarray, b
         if not len(used):
             return []
         starts = np.flatnonzero(np.diff(half[used], prepend=-1))
-        sums[half[used][starts]] = np.add.reduceat(folded[each[used]], starts, axis=0)
+        sizes, place = np.diff(starts, append=len(used)), half[used[starts]]
+        for nth in range(sizes.max()):  # one word of every half at a time
+            more = sizes > nth
+            sums[place[more]] += folded[each[used[starts[more] + nth]]]
         passages = sums[:-1] + sums[1:]
         norms = np.sqrt(square[:-1] + square[1:]) + 1e-9
         # a passage that is too short in the latent space is close to no item
