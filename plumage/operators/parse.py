@@ -18,9 +18,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from plumage.functions.scalar import follower_class
-from plumage.schema import CORRUPT, JSON_OPTIONS, TWEET_JSON_SCHEMA
+from plumage.schema import CORRUPT, JSON_OPTIONS, tweet_json_schema
 
 MESSAGE_KEY = ["kafka_partition", "msg_offset"]
 
@@ -42,32 +43,56 @@ TWEET_COLUMNS = [
 ]
 
 
-def parse_messages(messages: DataFrame) -> DataFrame:
+def string_of(field: Column) -> Column:
+    """A variant field as a string; a JSON null gives null."""
+    return F.variant_get(field, "$", "string")
+
+
+def _is_string(field: Column) -> Column:
+    """Whether a variant field is a JSON string, null or missing."""
+    return F.coalesce(F.schema_of_variant(field).isin("STRING", "VOID"), F.lit(True))
+
+
+def _has_string_types(t: Column) -> Column:
+    """Whether all string fields of a parsed tweet were sent as strings."""
+    user, entities = t["user"], t["entities"]
+    single = [t["text"], t["created_at"], user["screen_name"], user["lang"], t["place"]["country_code"]]
+    fits = F.coalesce(F.forall(entities["hashtags"], lambda h: _is_string(h["text"])), F.lit(True))
+    fits &= F.coalesce(F.forall(entities["urls"], lambda u: _is_string(u["url"]) & _is_string(u["expanded_url"])),
+                       F.lit(True))
+    for field in single:
+        fits &= _is_string(field)
+    return fits
+
+
+def parse_messages(messages: DataFrame, schema: T.StructType = tweet_json_schema()) -> DataFrame:
     """Add the parsed body ``tweet`` and the rejection ``reason`` (null when valid)."""
-    parsed_struct = F.struct(
-        F.from_json(F.col("value"), TWEET_JSON_SCHEMA, JSON_OPTIONS).alias("tweet")
-    )
-    parsed = messages.select("*", F.inline(F.array(parsed_struct)))
-    t = F.col("tweet")
+    body = F.concat(F.lit('{"tweet":['), F.col("value"), F.lit("]}"))
+    parsed = messages.select(
+        "*", F.inline(F.array(F.struct(F.from_json(body, schema, JSON_OPTIONS).alias("_body")))))
+    broken = F.col("_body").isNull() | F.col("_body")[CORRUPT].isNotNull() | (F.size("_body.tweet") != 1)
+    t = F.get("_body.tweet", F.lit(0))
     reason = (
-        F.when(F.col("value").isNull() | (F.trim(F.col("value")) == ""), F.lit("malformed"))
-        .when(t.isNull() | t[CORRUPT].isNotNull(), F.lit("malformed"))
+        F.when(F.col("value").isNull() | broken | t.isNull() | ~_has_string_types(t), F.lit("malformed"))
         .when(t["id"].isNull(), F.lit("not_a_tweet"))
     )
-    return parsed.withColumn("reason", reason)
+    return parsed.withColumns({"tweet": t, "reason": reason}).drop("_body")
 
 
-def _hashtag_texts(t: Column) -> Column:
+def hashtag_texts(t: Column) -> Column:
     """Non-null hashtag texts, order, case and repeats kept; empty when none."""
-    texts = F.transform(F.coalesce(t["entities"]["hashtags"], F.array()), lambda h: h["text"])
-    return F.filter(texts, lambda x: x.isNotNull())
+    return F.filter(_raw_hashtags(t), lambda x: x.isNotNull())
+
+
+def _raw_hashtags(t: Column) -> Column:
+    return F.transform(F.coalesce(t["entities"]["hashtags"], F.array()), lambda h: string_of(h["text"]))
 
 
 def _url_texts(t: Column) -> Column:
     """``expanded_url``, else ``url``, for each link; both null is skipped."""
     urls = F.transform(
         F.coalesce(t["entities"]["urls"], F.array()),
-        lambda u: F.coalesce(u["expanded_url"], u["url"]),
+        lambda u: F.coalesce(string_of(u["expanded_url"]), string_of(u["url"])),
     )
     return F.filter(urls, lambda x: x.isNotNull())
 
@@ -83,15 +108,15 @@ def flatten_tweets(parsed: DataFrame, *extra: str | Column) -> DataFrame:
         "kafka_partition",
         "msg_offset",
         t["id"].alias("tweet_id"),
-        t["created_at"].alias("created_at"),
-        t["text"].alias("text"),
+        string_of(t["created_at"]).alias("created_at"),
+        string_of(t["text"]).alias("text"),
         t["user"]["id"].alias("user_id"),
-        t["user"]["screen_name"].alias("screen_name"),
-        t["user"]["lang"].alias("user_lang"),
+        string_of(t["user"]["screen_name"]).alias("screen_name"),
+        string_of(t["user"]["lang"]).alias("user_lang"),
         t["user"]["followers_count"].alias("followers_count"),
-        t["place"]["country_code"].alias("country_code"),
+        string_of(t["place"]["country_code"]).alias("country_code"),
         t["place"].isNotNull().alias("has_place"),
-        _hashtag_texts(t).alias("hashtags"),
+        hashtag_texts(t).alias("hashtags"),
         _url_texts(t).alias("urls"),
         *extra,
     )
@@ -99,16 +124,16 @@ def flatten_tweets(parsed: DataFrame, *extra: str | Column) -> DataFrame:
 
 def raw_hashtag_texts() -> Column:
     """Every hashtag element's text, nulls included (for null-aware counters)."""
-    t = F.col("tweet")
-    return F.transform(
-        F.coalesce(t["entities"]["hashtags"], F.array()), lambda h: h["text"]
-    ).alias("raw_hashtags")
+    return _raw_hashtags(F.col("tweet")).alias("raw_hashtags")
 
 
 def counts_as_text() -> list[Column]:
-    """Retweet and favourite counts as sent, for queries that read them."""
-    t = F.col("tweet")
-    return [t["retweet_count"].alias("retweet_count"), t["favorite_count"].alias("favorite_count")]
+    """Retweet and favourite counts as text, for queries that read them; null if not sent as numbers."""
+    def number(name: str) -> Column:
+        field = F.col("tweet")[name]
+        return F.when(F.schema_of_variant(field).rlike("^(BIGINT|DOUBLE|DECIMAL)"), string_of(field)).alias(name)
+
+    return [number("retweet_count"), number("favorite_count")]
 
 
 def valid_tweets(messages: DataFrame, *extra: str | Column) -> DataFrame:

@@ -3,7 +3,7 @@
 A *count definition* says which tweet columns it needs, how a typed tweet
 becomes rows to count, and the key columns.  The same definition feeds the
 batch computation here and the restart-safe streaming job in
-:mod:`plumage.streaming.count_jobs`, so both always agree.
+:mod:`plumage.streaming.jobs`, so both always agree.
 """
 
 from __future__ import annotations

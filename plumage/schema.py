@@ -1,9 +1,9 @@
 """Schemas of the raw tables and of the tweet JSON body.
 
-Only the fields that some operator reads are declared in ``TWEET_JSON_SCHEMA``.
-``from_json`` checks their JSON types while parsing: a field of the wrong type
-(for example ``followers_count`` sent as a string) marks the whole message as
-malformed through the ``_corrupt_record`` column.
+Only the fields that some operator reads are declared in :func:`tweet_json_schema`.
+``from_json`` checks the types of numbers, objects and arrays while parsing: a
+field of the wrong type (for example ``followers_count`` sent as a string) marks
+the whole message as malformed through the ``_corrupt_record`` column.
 """
 
 from pyspark.sql import types as T
@@ -40,48 +40,28 @@ REQUEST_SCHEMA = T.StructType(
     ]
 )
 
-_USER = T.StructType(
-    [
-        T.StructField("id", T.LongType()),
-        T.StructField("screen_name", T.StringType()),
-        T.StructField("lang", T.StringType()),
-        T.StructField("followers_count", T.IntegerType()),
-    ]
-)
+def tweet_json_schema(
+    followers_count: T.DataType = T.IntegerType(), entities: tuple[str, ...] = (), fields: tuple[str, ...] = ()
+) -> T.StructType:
+    """Schema of a message body put in an array, ``{"tweet": [body]}``.
 
-_PLACE = T.StructType([T.StructField("country_code", T.StringType())])
+    In the array, text after the body breaks the JSON, or makes a second
+    element, instead of being ignored.  Strings are read as variants, which keep their JSON
+    type; as strings, a number would pass for its own text.  ``entities`` and
+    ``fields`` name further fields of the entities and of the tweet to read as
+    variants, whatever their type.
+    """
 
-_HASHTAG = T.StructType([T.StructField("text", T.StringType())])
+    def struct(*parts, **kinds) -> T.StructType:
+        variants = [T.StructField(name, T.VariantType()) for name in parts]
+        return T.StructType(variants + [T.StructField(name, kind) for name, kind in kinds.items()])
 
-_URL = T.StructType(
-    [
-        T.StructField("url", T.StringType()),
-        T.StructField("expanded_url", T.StringType()),
-    ]
-)
+    user = struct("screen_name", "lang", id=T.LongType(), followers_count=followers_count)
+    contents = struct(*entities, hashtags=T.ArrayType(struct("text")), urls=T.ArrayType(struct("url", "expanded_url")))
+    tweet = struct("created_at", "text", "retweet_count", "favorite_count", *fields,
+                   id=T.LongType(), user=user, place=struct("country_code"), entities=contents)
+    return T.StructType([T.StructField("tweet", T.ArrayType(tweet)), T.StructField(CORRUPT, T.StringType())])
 
-_ENTITIES = T.StructType(
-    [
-        T.StructField("hashtags", T.ArrayType(_HASHTAG)),
-        T.StructField("urls", T.ArrayType(_URL)),
-    ]
-)
-
-# Counts are read as text so that an odd value never rejects the tweet; they
-# are turned into numbers only where a query needs them.
-TWEET_JSON_SCHEMA = T.StructType(
-    [
-        T.StructField("id", T.LongType()),
-        T.StructField("created_at", T.StringType()),
-        T.StructField("text", T.StringType()),
-        T.StructField("retweet_count", T.StringType()),
-        T.StructField("favorite_count", T.StringType()),
-        T.StructField("user", _USER),
-        T.StructField("place", _PLACE),
-        T.StructField("entities", _ENTITIES),
-        T.StructField(CORRUPT, T.StringType()),
-    ]
-)
 
 # Strict JSON: no single quotes, no NaN/Infinity literals, no raw control
 # characters inside strings.  A failed field conversion sets _corrupt_record.

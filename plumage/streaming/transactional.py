@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plumage.operators.joins import assign_txids, first_attempt_slices
-from plumage.operators.parse import MESSAGE_KEY, distinct_messages, flatten_tweets, parse_messages
+from plumage.operators.parse import MESSAGE_KEY, distinct_messages, flatten_tweets, hashtag_texts, parse_messages
 from plumage.schema import BATCH_SCHEMA
 from plumage.sources.tables import _as_glob, read_messages
 from plumage.streaming.jobs import BatchHook, _run
@@ -94,10 +94,7 @@ def batch_totals(
     def handle(slices: DataFrame, batch_id: int) -> None:
         s = first_attempt_slices(slices).persist()
         try:
-            tags = F.filter(
-                F.transform(F.coalesce(F.col("tweet.entities.hashtags"), F.array()), lambda h: h["text"]),
-                lambda x: x.isNotNull(),
-            )
+            tags = hashtag_texts(F.col("tweet"))
             per_message = messages_of(spark, messages_path, s, lambda raw: parse_messages(raw).select(
                 *MESSAGE_KEY,
                 F.col("reason").isNull().alias("_valid"),

@@ -46,6 +46,25 @@ def test_rejection_reasons(spark):
     assert [r.tweet_id for r in ids] == [9007199254740993]
 
 
+def test_only_whole_bodies_with_fitting_types_are_tweets(spark):
+    # Deliberately broken bodies, made up for the test.
+    values = [(0, v) for v in (
+        '{"id":2} junk', '{"id":3}{"id":4}', '{"id":3},{"id":4}', '{"id":3}}', '{"id":5,"text":5}',
+        '{"id":6,"place":{"country_code":7}}', '{"id":7,"entities":{"hashtags":[{"text":true}]}}',
+        '{"id":8,"user":{"screen_name":{"a":1}}}', "null")]
+    good = [(0, ' {"id":9,"text":null,"place":null} '), (0, '{"id":10,"entities":{"hashtags":[{"text":null}]}}')]
+    parsed = P.parse_messages(messages(spark, values + good)).orderBy("msg_offset").collect()
+    assert [r.reason for r in parsed] == ["malformed"] * len(values) + [None, None]
+    rows = P.valid_tweets(messages(spark, good)).select("tweet_id", "text", "has_place", "hashtags").collect()
+    assert sorted(map(tuple, rows)) == [(9, None, False, []), (10, None, False, [])]
+
+
+def test_counts_sent_as_text_are_no_numbers(spark):
+    values = [(0, tweet(1, retweet_count="6", favorite_count=6)), (0, tweet(2, retweet_count=2.5, favorite_count=None))]
+    rows = P.valid_tweets(messages(spark, values), *P.counts_as_text()).orderBy("tweet_id").collect()
+    assert [(r.retweet_count, r.favorite_count) for r in rows] == [(None, "6"), ("2.5", None)]
+
+
 def test_type_check_survives_column_pruning(spark):
     # Only hashtags are read, yet a followers_count string must still reject the tweet.
     values = [(0, tweet(1, user={"followers_count": "12"}, entities={"hashtags": [{"text": "x"}]}))]
