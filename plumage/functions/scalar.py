@@ -94,3 +94,16 @@ def tokens(c: str | Column) -> Column:
     """Array of the search tokens of a text: maximal runs of letters and digits
     of the lower-cased text, in order, repeats kept."""
     return F.regexp_extract_all(F.lower(_col(c)), F.lit(TOKEN_PATTERN), 0)
+
+
+def utc_day(ts: str | Column) -> Column:
+    """Calendar date of an instant in UTC, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / 86_400_000_000).cast("int"))
+
+
+def created_time(created_at: str | Column = "created_at") -> Column:
+    """The instant of a tweet's ``created_at`` text (``Mon Mar 02 00:01:59 +0000 2026``).
+
+    The weekday is dropped before parsing; text that does not parse gives null.
+    """
+    return F.try_to_timestamp(F.substr(_col(created_at), F.lit(5)), F.lit("MMM dd HH:mm:ss Z yyyy"))

@@ -150,6 +150,17 @@ def rejected_messages(messages: DataFrame) -> DataFrame:
     )
 
 
+def recovered_tweets(rejected: DataFrame) -> DataFrame:
+    """Typed tweets of the rejected messages whose only fault is a follower count sent as text.
+
+    The text must be a whole number of 32 bits, with an optional minus sign."""
+    parsed = parse_messages(rejected.drop("reason"), tweet_json_schema(followers_count=T.VariantType()))
+    sent = F.col("tweet.user.followers_count")
+    digits = F.when((F.schema_of_variant(sent) == "STRING") & string_of(sent).rlike(r"\A-?[0-9]+\z"), string_of(sent))
+    return (flatten_tweets(parsed, digits.try_cast("int").alias("repaired")).where("repaired IS NOT NULL")
+            .withColumn("followers_count", F.col("repaired")).drop("repaired"))
+
+
 def distinct_messages(df: DataFrame) -> DataFrame:
     """One row per message (partition, offset).
 
@@ -180,6 +191,14 @@ def content_rows(tweets: DataFrame, *carry: str) -> DataFrame:
     return tweets.select(*carry, "tweet_id", F.inline(items))
 
 
+def hashtag_url_rows(tweets: DataFrame) -> DataFrame:
+    """Every hashtag of each tweet with every link of the same tweet: (tweet_id, hashtag, url).
+
+    Both lists sit on the same row, so two explodes pair them without a join or shuffle."""
+    return tweets.select("tweet_id", F.explode("hashtags").alias("hashtag"), "urls").select(
+        "tweet_id", "hashtag", F.explode("urls").alias("url"))
+
+
 def hashtag_rows(tweets: DataFrame, *carry: str) -> DataFrame:
     """One row per hashtag of each tweet: (carry..., content_name)."""
     return tweets.select(*carry, F.explode("hashtags").alias("content_name"))

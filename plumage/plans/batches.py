@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumage.operators.joins import assign_txids, batch_inner_join
+from plumage.functions.scalar import utc_day
 from plumage.operators.parse import MESSAGE_KEY, distinct_messages, flatten_tweets, hashtag_rows, parse_messages, url_rows
 from plumage.plans.common import VALID_TWEETS_SQL, batches, messages, tweets
 from plumage.plans.counts import COUNTRY_HASHTAGS
@@ -67,11 +68,6 @@ def batch_replay_check(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _utc_day(ts: str) -> F.Column:
-    """Calendar date of an instant in UTC, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(F.col(ts)) / 86_400_000_000).cast("int"))
-
-
 def message_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC day of broker time: landed rows, messages, valid tweets and rejects by reason.
 
@@ -82,7 +78,7 @@ def message_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     # both aggregations stay hash aggregations with fixed-width buffers.
     code = F.when(F.col("reason").isNull(), 0).when(F.col("reason") == "malformed", 1).otherwise(2)
     parsed = parse_messages(messages(spark, data_dir)).select(
-        _utc_day("broker_ts").alias("day"), *MESSAGE_KEY, code.alias("_code"))
+        utc_day("broker_ts").alias("day"), *MESSAGE_KEY, code.alias("_code"))
     per_message = parsed.groupBy("day", *MESSAGE_KEY).agg(
         F.count(F.lit(1)).alias("_copies"), F.max("_code").alias("_code"))
     return per_message.groupBy("day").agg(

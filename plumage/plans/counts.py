@@ -14,10 +14,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumage.functions.scalar import follower_class
+from plumage.functions.scalar import created_time, follower_class, utc_day
 from plumage.operators.aggregates import frequency_map, grouped_count, top_n, top_n_per_group
 from plumage.operators.filters import only_english, only_geo
-from plumage.operators.parse import hashtag_rows, raw_hashtag_texts, url_rows
+from plumage.operators.parse import hashtag_rows, hashtag_url_rows, raw_hashtag_texts, url_rows
 from plumage.plans.common import FOLLOWER_CLASS_SQL, VALID_TWEETS_SQL, tweets
 
 
@@ -27,6 +27,7 @@ class CountDefinition:
     columns: Sequence[str]
     rows: Callable[..., DataFrame]  # (typed tweets, *carried columns) -> rows to count
     keys: Sequence[str]
+    extra: Sequence[str] = ()  # of the columns, those of the message itself
 
 
 def _class_hashtags(t: DataFrame, *carry: str) -> DataFrame:
@@ -46,6 +47,12 @@ def _hashtags(t: DataFrame, *carry: str) -> DataFrame:
     return hashtag_rows(t, *carry)
 
 
+def _daily_hashtags(t: DataFrame, *carry: str) -> DataFrame:
+    day = utc_day(created_time("created_at"))
+    dated = t.withColumn("day", day).where("day IS NOT NULL")
+    return hashtag_rows(dated.withColumn("late", utc_day("broker_ts") > F.col("day")), *carry, "day", "late")
+
+
 CLASS_HASHTAGS = CountDefinition(
     "class_hashtag_counts", ["user_lang", "followers_count", "hashtags"], _class_hashtags,
     ["follower_class", "content_name"],
@@ -56,10 +63,15 @@ COUNTRY_HASHTAGS = CountDefinition(
 ACTORS = CountDefinition("actor_counts", ["screen_name"], _actors, ["actor"])
 HASHTAGS = CountDefinition("hashtag_counts", ["hashtags"], _hashtags, ["content_name"])
 
+DAILY_HASHTAGS = CountDefinition(
+    "daily_hashtag_counts", ["created_at", "hashtags", "broker_ts"], _daily_hashtags, ["day", "content_name", "late"],
+    extra=["broker_ts"],
+)
+
 
 def batch_counts(spark: SparkSession, data_dir: str, definition: CountDefinition) -> DataFrame:
     """The count table of ``definition`` computed over the whole table at once."""
-    t = tweets(spark, data_dir, definition.columns)
+    t = tweets(spark, data_dir, definition.columns, definition.extra)
     return grouped_count(definition.rows(t), definition.keys)
 
 
@@ -171,13 +183,8 @@ QUALIFY row_number() OVER (PARTITION BY country ORDER BY count DESC, content_nam
 # Pairs, co-occurrence and frequency maps ------------------------------------------------
 
 def hashtag_url_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every hashtag of each tweet paired with every URL of the same tweet.
-
-    Both lists sit on the same row, so two explodes pair them without any
-    join or shuffle."""
-    t = tweets(spark, data_dir, ["tweet_id", "hashtags", "urls"])
-    return t.select("tweet_id", F.explode("hashtags").alias("hashtag"), "urls").select(
-        "tweet_id", "hashtag", F.explode("urls").alias("url"))
+    """Every hashtag of each tweet paired with every URL of the same tweet."""
+    return hashtag_url_rows(tweets(spark, data_dir, ["tweet_id", "hashtags", "urls"]))
 
 
 def hashtag_url_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -216,6 +223,12 @@ HASHTAG_COOCCURRENCE_SQL = _V + """, t AS (SELECT kafka_partition, msg_offset, u
 SELECT a.tag AS tag_a, b.tag AS tag_b, count(*)::BIGINT AS tweets
 FROM t a JOIN t b ON a.kafka_partition = b.kafka_partition AND a.msg_offset = b.msg_offset AND a.tag < b.tag
 GROUP BY ALL"""
+DAILY_HASHTAG_REPORT_SQL = _V + """, t AS (
+  SELECT CAST(try_strptime(substr(created_at, 5), '%b %d %H:%M:%S %z %Y') AT TIME ZONE 'UTC' AS DATE) AS day,
+    broker_ts AT TIME ZONE 'UTC' AS landed, unnest(hashtags) AS content_name FROM valid)
+SELECT day, content_name, count(*) FILTER (WHERE landed < day + INTERVAL 1 DAY)::BIGINT AS on_time,
+  count(*) FILTER (WHERE landed >= day + INTERVAL 1 DAY)::BIGINT AS late, count(*)::BIGINT AS total
+FROM t WHERE day IS NOT NULL GROUP BY ALL"""
 STRING_COUNTER_SQL = _V + """, e AS (SELECT user_lang, unnest(raw_hashtags) AS text FROM valid),
 c AS (SELECT user_lang, text, count(*)::BIGINT AS n FROM e GROUP BY ALL)
 SELECT user_lang, map_from_entries(list(struct_pack(k := text, v := n)) FILTER (WHERE text IS NOT NULL)) AS counts,

@@ -27,6 +27,7 @@ KEY_TYPES = {
     C.COUNTRY_HASHTAGS.name: ["string", "string"],
     C.ACTORS.name: ["string"],
     C.HASHTAGS.name: ["string"],
+    C.DAILY_HASHTAGS.name: ["date", "string", "boolean"],
 }
 
 
@@ -76,6 +77,18 @@ def compact_count_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.snapshot()
 
 
+def daily_hashtag_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hashtag counts per UTC day of writing, split by whether the tweet landed before the day was over.
+
+    The counts have no expiry, so a late tweet corrects its day whenever it arrives.
+    """
+    counts = count_table(spark, data_dir, C.DAILY_HASHTAGS).snapshot()
+    late = F.sum(F.when(F.col("late"), F.col("count")).otherwise(0))
+    total = F.sum("count")
+    return counts.groupBy("day", "content_name").agg(
+        (total - late).alias("on_time"), late.alias("late"), total.alias("total"))
+
+
 # Rankings from the live tables -----------------------------------------------------
 
 def global_top_hashtags(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
@@ -148,6 +161,20 @@ def quarantined_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine.read()
 
 
+def recovered_from_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed tweets recovered from the quarantine table of the streaming ingest job."""
+    state_dir = fresh_dir(spark, "ingest")
+    jobs.ingest(spark, table_path(data_dir, "tweet_messages"), state_dir,
+                state_partitions=jobs.default_state_partitions(spark))
+    return jobs.recover(spark, state_dir).read()
+
+
+def hashtag_url_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every hashtag of each tweet with every URL of the same tweet, as appended by the streaming job."""
+    return jobs.pair_contents(spark, table_path(data_dir, "tweet_messages"), fresh_dir(spark, "pairs"),
+                              state_partitions=jobs.default_state_partitions(spark)).read()
+
+
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw message stream as read: partition, offset, broker time, value."""
     return jobs.raw_stream(spark, table_path(data_dir, "tweet_messages"), fresh_dir(spark, "raw"),
@@ -202,3 +229,8 @@ FROM tweet_messages"""
 STREAM_TAP_SQL = "SELECT kafka_partition, msg_offset, value FROM tweet_messages"
 STREAM_FANOUT_SQL = VALID_TWEETS_SQL + """SELECT 'hashtag' AS branch, tweet_id, unnest(hashtags) AS content_name FROM valid
 UNION ALL SELECT 'url', tweet_id, unnest(urls) FROM valid"""
+_SENT = "kafka_partition, msg_offset, value, broker_ts FROM tweet_messages"
+_REPAIRED = r"""kafka_partition, msg_offset,
+    regexp_replace(value, '"followers_count"\s*:\s*"(-?[0-9]+)"', '"followers_count":\1') AS value, broker_ts FROM tweet_messages"""
+RECOVERED_SQL = f"""SELECT * FROM ({INGEST_TWEETS_SQL.replace(_SENT, _REPAIRED)}) AS repaired
+ANTI JOIN ({VALID_TWEETS_SQL} SELECT kafka_partition, msg_offset FROM valid) AS sent USING (kafka_partition, msg_offset)"""

@@ -5,22 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from plumage.functions.scalar import created_time, utc_day
 from plumage.operators.parse import distinct_messages, hashtag_rows, rejected_messages
-from plumage.plans.batches import _utc_day
 from plumage.plans.common import VALID_TWEETS_SQL, messages, tweets
 
 # Lag limits of the arrival report, in seconds.
 LAG_LIMITS = {"within_1m": 60, "within_1h": 3600, "within_1d": 86400}
 
 
-def created_time(created_at: str = "created_at") -> F.Column:
-    """The instant of a tweet's ``created_at`` text (``Mon Mar 02 00:01:59 +0000 2026``).
-
-    The weekday is dropped before parsing; text that does not parse gives null.
-    """
-    return F.try_to_timestamp(F.substr(created_at, F.lit(5)), F.lit("MMM dd HH:mm:ss Z yyyy"))
-
-
 def arrival_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC day of broker time: how late valid tweets reached the topic.
 
@@ -30,7 +22,7 @@ def arrival_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     t = tweets(spark, data_dir, ["created_at", "broker_ts"], extra=["broker_ts"])
     lag = (F.unix_micros("broker_ts") - F.unix_micros(created_time())) / 1_000_000
-    rows = t.select(_utc_day("broker_ts").alias("day"), lag.alias("lag"))
+    rows = t.select(utc_day("broker_ts").alias("day"), lag.alias("lag"))
     limits = list(LAG_LIMITS.items())
     classes = []
     lower = None

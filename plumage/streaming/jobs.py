@@ -29,7 +29,9 @@ from plumage.operators.parse import (
     TWEET_COLUMNS,
     content_rows,
     flatten_tweets,
+    hashtag_url_rows,
     parse_messages,
+    recovered_tweets,
 )
 from plumage.operators.search import TERM_BUCKETS, postings, term_bucket
 from plumage.sources.tables import message_source
@@ -53,6 +55,7 @@ RAW_DDL = "kafka_partition int, msg_offset long, broker_ts timestamp, value stri
 TRACE_DDL = "kafka_partition int, msg_offset long, value string"
 LABELLED_TRACE_DDL = TRACE_DDL + ", label string, partition_id int, partition_count int"
 CONTENT_DDL = "tweet_id long, content_name string"
+PAIRS_DDL = "tweet_id long, hashtag string, url string"
 DOCUMENTS_DDL = "tweet_id long, text string"
 POSTINGS_DDL = "term string, tweet_id long, tf long, doc_len long, bucket int"
 
@@ -140,7 +143,7 @@ def maintain_counts(
     """
     table = CountTable(spark, f"{state_dir}/table", definition.keys, key_types)
     stream = message_source(spark, messages_path, max_files_per_trigger)
-    rows = definition.rows(unique_messages(stream, definition.columns))
+    rows = definition.rows(unique_messages(stream, definition.columns, definition.extra))
     counts = rows.groupBy(*definition.keys).agg(F.count(F.lit(1)).alias("count"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -193,6 +196,36 @@ def ingest(
     return tweets_table, quarantine
 
 
+def recover(spark: SparkSession, state_dir: str) -> BatchTable:
+    """Turn quarantined messages whose only fault is a follower count sent as text into typed tweets.
+
+    ``state_dir`` is that of :func:`ingest`.  Every run takes the messages
+    quarantined since the last one, so running again adds nothing twice.
+    :func:`all_tweets` then includes the recovered tweets and
+    :func:`open_quarantine` no longer has their messages.
+    """
+    quarantine = BatchTable(spark, f"{state_dir}/quarantine", QUARANTINE_DDL)
+    recovered = BatchTable(spark, f"{state_dir}/recovered", TWEETS_DDL)
+    newest, done = quarantine.committed_batch(), recovered.committed_batch()
+    if newest is not None and newest != done:
+        found = recovered_tweets(quarantine.batches(after=done, upto=newest))
+        recovered.write(found.select(*TWEET_COLUMNS), newest)
+        recovered.commit(newest)
+    return recovered
+
+
+def all_tweets(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The typed tweets of :func:`ingest`, with those that :func:`recover` repaired."""
+    return BatchTable(spark, f"{state_dir}/tweets", TWEETS_DDL).read().unionByName(
+        BatchTable(spark, f"{state_dir}/recovered", TWEETS_DDL).read())
+
+
+def open_quarantine(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The rejected messages that were not recovered."""
+    recovered = BatchTable(spark, f"{state_dir}/recovered", TWEETS_DDL).read().select(*MESSAGE_KEY)
+    return BatchTable(spark, f"{state_dir}/quarantine", QUARANTINE_DDL).read().join(recovered, MESSAGE_KEY, "left_anti")
+
+
 # Raw taps --------------------------------------------------------------------------
 
 
@@ -295,6 +328,27 @@ def fanout(
     return hashtags, urls
 
 
+def pair_contents(
+    spark: SparkSession,
+    messages_path: str,
+    state_dir: str,
+    trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
+    state_partitions: int | None = None,
+) -> BatchTable:
+    """Append every (hashtag, URL) pair of each new tweet message to a table."""
+    pairs = BatchTable(spark, f"{state_dir}/pairs", PAIRS_DDL)
+    stream = unique_messages(message_source(spark, messages_path, max_files_per_trigger), ["tweet_id", "hashtags", "urls"])
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        pairs.write(batch, batch_id)
+        pairs.commit(batch_id)
+
+    _run(hashtag_url_rows(stream), f"{state_dir}/checkpoint", sink, "append", trigger, "pairs",
+         state_partitions=state_partitions)
+    return pairs
+
+
 # Search index ----------------------------------------------------------------------
 
 

@@ -11,7 +11,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["tweet_messages", "spout_batches", "rpc_requests"]
+TABLES = ["tweet_messages", "spout_batches", "rpc_requests", "mention_messages"]
 
 
 def data_dir(scale: str) -> str:

@@ -2,7 +2,7 @@
 
 import pytest
 
-from plumage.plans import batches, counts, custom, live, search
+from plumage.plans import batches, counts, custom, live, rows, search
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -15,6 +15,10 @@ CASES = [
     (live.hashtag_count_by_follower_class, live.HASHTAG_COUNT_BY_FOLLOWER_CLASS_SQL),
     (live.count_per_actor, live.COUNT_PER_ACTOR_SQL),
     (live.ingest_tweets, live.INGEST_TWEETS_SQL),
+    (live.quarantined_messages, rows.REJECTED_TWEETS_SQL),
+    (live.recovered_from_quarantine, live.RECOVERED_SQL),
+    (live.hashtag_url_pairs, counts.HASHTAG_URL_PAIRS_SQL),
+    (live.daily_hashtag_report, counts.DAILY_HASHTAG_REPORT_SQL),
     (live.stream_ingest, live.STREAM_INGEST_SQL),
     (live.stream_tap, live.STREAM_TAP_SQL),
     (live.stream_fanout, live.STREAM_FANOUT_SQL),
