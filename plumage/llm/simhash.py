@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from plumage.llm.groups import components
 from plumage.llm.words import mix, texts_of
+from plumage.session import shared_root
 
 PIVOTS = 16
 CELL = 2048  # fingerprints of one key that meet others in one go
@@ -159,6 +160,7 @@ def near_duplicate_groups(docs: DataFrame, max_bits: int = 4, shingle_words: int
     Repeated rows stay repeated; rows without a doc_id get a fingerprint but take
     no part in groups, so their component is null.  Other columns are ignored.
     """
+    shared_root(docs.sparkSession)  # a local session may have no checkpoint folder yet
     hashed = docs.select("doc_id", simhash(F.col("text"), shingle_words).alias("fingerprint")).checkpoint()
     prints = (hashed.groupBy("fingerprint").agg(F.min("doc_id").cast("bigint").alias("node"))
               .where("node IS NOT NULL").checkpoint())
