@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plumage.llm.words import WordHasher, texts_of
+from plumage.llm.words import WordHasher, text_groups, texts_of
 
 FEATURE_BITS = 14
 FEATURES = 1 << FEATURE_BITS
@@ -35,16 +35,10 @@ GROUP_BYTES = 1 << 20
 def grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[bytes]]]:
     """(ids, texts) in groups of bounded size, from batches of (id, text)."""
     for batch in batches:
-        ids, group, size = [], [], 0
-        for key, text in zip(batch.column(0).to_pylist(), texts_of(batch.column(1))):
-            ids.append(key)
-            group.append(text)
-            size += len(text)
-            if size >= GROUP_BYTES:
-                yield ids, group
-                ids, group, size = [], [], 0
-        if group:
-            yield ids, group
+        ids, done = batch.column(0).to_pylist(), 0
+        for group in text_groups(batch.column(1), GROUP_BYTES):
+            yield ids[done:done + len(group)], group
+            done += len(group)
 
 
 def feature(words: np.ndarray) -> np.ndarray:

@@ -20,10 +20,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumage.llm.groups import components
-from plumage.llm.words import mix, texts_of
+from plumage.llm.words import mix, text_groups
 from plumage.session import shared_root
 
 PIVOTS = 16
+GROUP_BYTES = 1 << 20
 CELL = 2048  # fingerprints of one key that meet others in one go
 
 
@@ -57,7 +58,8 @@ def simhash(text: Column, shingle_words: int = 4) -> Column:
 
     @F.arrow_udf("bigint")
     def bits(column: pa.Array) -> pa.Array:
-        return pa.array([simhash_bits(x, shingle_words) for x in texts_of(column)], pa.int64())
+        groups = text_groups(column, GROUP_BYTES)
+        return pa.array([simhash_bits(x, shingle_words) for group in groups for x in group], pa.int64())
 
     return bits(text.cast("binary"))
 

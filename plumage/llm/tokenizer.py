@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import re
 from collections.abc import Iterator
+from functools import cached_property
 from itertools import chain
 
 import numpy as np
@@ -40,10 +41,14 @@ class ByteBpe:
                  for token, rank in map(bytes.split, rank_file.splitlines())}
         self.encoding = tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks,
                                           special_tokens={})
-        self.one_piece = tiktoken.Encoding("piece", pat_str=r"[\s\S]+", mergeable_ranks=ranks,
-                                           special_tokens={})
+        self.ranks = ranks
         self.known: dict[str, list[int]] = {}
 
+    @cached_property
+    def one_piece(self) -> tiktoken.Encoding:
+        """Takes a text as a single piece; few texts need it."""
+        return tiktoken.Encoding("piece", pat_str=r"[\s\S]+", mergeable_ranks=self.ranks, special_tokens={})
+
     def _encode_part(self, part: str) -> list[int]:
         """Ids of one part.
 

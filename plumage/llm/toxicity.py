@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plumage.llm.words import WordHasher, texts_of
+from plumage.llm.words import WordHasher, text_groups, texts_of
 
 SAMPLE = 6000  # labelled texts that are learned from, at most about so many
 PREFIXES = (4, 5)
@@ -28,7 +28,7 @@ MIN_TEXTS = 3  # texts that a word or prefix must occur in to get an embedding
 MIN_EVIDENCE = 10.0  # log-likelihood ratio of its link with the label
 DEFAULT_THRESHOLD = 0.3
 SLOT_BITS = 20
-GROUP_BYTES = 2 << 20
+GROUP_BYTES = 1 << 19
 
 
 class Model(NamedTuple):
@@ -202,15 +202,8 @@ def toxicity(text: Column, model: Model) -> Column:
     def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         features = Features(model.known)
         for batch in batches:
-            out, group, size = [np.empty(0)], [], 0
-            texts = texts_of(batch)
-            for i, x in enumerate(texts):
-                group.append(x)
-                size += len(x)
-                if size >= GROUP_BYTES or i == len(texts) - 1:
-                    out.append(score_texts(group, model, features))
-                    group, size = [], 0
-            yield pa.array(np.concatenate(out), pa.float64())
+            scored = [score_texts(group, model, features) for group in text_groups(batch, GROUP_BYTES)]
+            yield pa.array(np.concatenate([np.empty(0), *scored]), pa.float64())
 
     return scores(text.cast("binary"))
 

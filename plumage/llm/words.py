@@ -8,6 +8,8 @@ step per word.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -44,6 +46,22 @@ def texts_of(column: pa.Array) -> list[bytes]:
     return [x or b"" for x in column.cast(pa.binary()).to_pylist()]
 
 
+def text_groups(column: pa.Array, size: int) -> Iterator[list[bytes]]:
+    """The texts as UTF-8 bytes, a few at a time: a group ends once it has ``size`` bytes.
+
+    So only one group is held as Python objects, however large the batch is.
+    """
+    group, total = [], 0
+    for text in column.cast(pa.binary()):
+        group.append(text.as_py() or b"")
+        total += len(group[-1])
+        if total >= size:
+            yield group
+            group, total = [], 0
+    if group:
+        yield group
+
+
 class WordHasher:
     """Hashes words; keeps its tables between calls of one task."""
 
