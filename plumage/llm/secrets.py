@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from plumage.llm.words import texts_of
+from plumage.llm.words import text_groups
 
 
 class Rule(NamedTuple):
@@ -209,19 +209,14 @@ def find_secrets(text: Column, rules: tuple[Rule, ...] = RULES) -> Column:
 
     @F.arrow_udf("array<struct<kind:string,start:int,end:int>>")
     def found(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        full = [(i, r.kind, re.compile(r.pattern), r.least) for i, r in enumerate(rules)]
+        full = [(i, r.kind, re.compile(r.pattern, re.ASCII), r.least) for i, r in enumerate(rules)]
         for batch in batches:
-            texts, out, group, size = texts_of(batch), [], [], 0
-            for i, x in enumerate(texts):
-                group.append(x)
-                size += len(x)
-                if size < GROUP_BYTES and i < len(texts) - 1:
-                    continue
+            out = []
+            for group in text_groups(batch, GROUP_BYTES):
                 for one, mask in zip(group, triggered(group, automaton).tolist()):
                     hits = [r for r in full if mask >> r[0] & 1]
                     spans = exact_spans(one.decode("utf-8", "replace"), hits) if hits else []
                     out.append([{"kind": kind, "start": a, "end": b} for a, _, b, kind in spans])
-                group, size = [], 0
             yield pa.array(out, pa.list_(pa.struct(fields)))
 
     return found(text.cast("binary"))
