@@ -44,9 +44,10 @@ def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of each document, with whether they decode to its very text."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE)
     ranks = tokenizer.read_rank_file(spark, f"file://{path}")
-    coded = docs.select("doc_id", "text", "lang", "source", tokenizer.encode(F.col("text"), ranks).alias("ids"))
-    same = tokenizer.decode(F.col("ids"), ranks) == F.coalesce("text", F.lit("")).cast("binary")
-    return coded.select("doc_id", "lang", "source", "ids", F.size("ids").alias("n_tokens"), same.alias("round_trip"))
+    coded = docs.select("doc_id", "text", "lang", "source", tokenizer.round_trip(F.col("text"), ranks).alias("coded"))
+    same = F.col("coded.decoded") == F.coalesce("text", F.lit("")).cast("binary")
+    return coded.select("doc_id", "lang", "source", "coded.ids", F.size("coded.ids").alias("n_tokens"),
+                        same.alias("round_trip"))
 
 
 STAGES = [

@@ -38,10 +38,10 @@ def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     ranks = tokenizer.read_rank_file(spark, f"file://{path}")
     coded = table(spark, data_dir, "documents").select(
-        "doc_id", tokenizer.encode(F.col("text"), ranks).alias("ids"))
+        "doc_id", tokenizer.round_trip(F.col("text"), ranks).alias("coded")).select("doc_id", "coded.*")
     return coded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
                         F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
-                        F.sha2(tokenizer.decode(F.col("ids"), ranks), 256).alias("decoded_sha256"))
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def line_digest(spans: Column) -> Column:

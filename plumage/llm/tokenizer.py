@@ -86,6 +86,13 @@ def slices(batch: pa.Array) -> Iterator[pa.Array]:
     return (batch.slice(i, ROWS) for i in range(0, len(batch), ROWS))
 
 
+def id_lists(each: list[np.ndarray]) -> pa.ListArray:
+    offsets = np.zeros(len(each) + 1, np.int32)
+    np.cumsum([len(x) for x in each], out=offsets[1:])
+    flat = np.concatenate(each) if each else np.empty(0, np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))
+
+
 def encode(text: Column, rank_file: bytes) -> Column:
     """Token ids (array of int) of each text; a null text counts as empty and gets no ids."""
 
@@ -93,15 +100,29 @@ def encode(text: Column, rank_file: bytes) -> Column:
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = ByteBpe(rank_file)
         for batch in batches:
-            each = [bpe.encode(x or "") for part in slices(batch) for x in part.to_pylist()]
-            offsets = np.zeros(len(each) + 1, np.int32)
-            np.cumsum([len(x) for x in each], out=offsets[1:])
-            flat = np.concatenate(each) if each else np.empty(0, np.int32)
-            yield pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))
+            yield id_lists([bpe.encode(x or "") for part in slices(batch) for x in part.to_pylist()])
 
     return ids(text)
 
 
+def round_trip(text: Column, rank_file: bytes) -> Column:
+    """Token ids of each text and the bytes that they decode to, as a struct (ids, decoded).
+
+    The same as ``decode(encode(text))``, but a task needs one Python worker with
+    one vocabulary for it, not two.
+    """
+
+    @F.arrow_udf("struct<ids:array<int>,decoded:binary>")
+    def coded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        bpe = ByteBpe(rank_file)
+        for batch in batches:
+            ids = [bpe.encode(x or "") for part in slices(batch) for x in part.to_pylist()]
+            decoded = pa.array((bpe.decode(x.tolist()) for x in ids), pa.binary())
+            yield pa.StructArray.from_arrays([id_lists(ids), decoded], ["ids", "decoded"])
+
+    return coded(text)
+
+
 def decode(ids: Column, rank_file: bytes) -> Column:
     """The bytes that the ids stand for; they need not be valid UTF-8.  Null ids give no bytes."""
 

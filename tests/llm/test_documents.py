@@ -173,6 +173,8 @@ def test_tokens_equal_the_library_and_decode_to_the_text(spark, rank_path):
     coded = data.select("i", tokenizer.encode(F.col("text"), ranks).alias("ids"))
     got = coded.select("i", "ids", tokenizer.decode(F.col("ids"), ranks).alias("back")).collect()
     assert len(got) == len(texts)
+    at_once = data.select("i", tokenizer.round_trip(F.col("text"), ranks).alias("c")).select("i", "c.*").collect()
+    assert sorted(at_once) == sorted(got)
     for row in got:
         text = texts[row.i] or ""
         assert row.ids == plain.encode_ordinary(text), repr(text[:80])
