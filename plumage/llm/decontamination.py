@@ -1,16 +1,18 @@
 """Benchmark items that leaked into documents, also if their wording changed a little.
 
 Benchmark items are weighed by TF-IDF, with frequencies counted over all
-documents, and reduced to a latent space by a randomised singular value
-decomposition whose passes run on the benchmark's partitions.  Overlapping
-passages of every document are folded into that space.  Where a passage is close
+documents, and reduced to latent spaces by singular value decomposition.  Each
+space is made for a few items only, no more than it has dimensions, so that every
+item keeps its full length in it, however large the benchmark is.  Overlapping
+passages of every document are folded into each space.  Where a passage is close
 to an item by cosine, the words around it are compared with the item: most of the
 item must be there in order, and so must its end, which holds the answer.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +23,7 @@ from plumage.llm.words import WordHasher, text_groups, texts_of
 
 FEATURE_BITS = 14
 FEATURES = 1 << FEATURE_BITS
-RANK = 192
+RANK = 192           # most items, and so dimensions, of one latent space
 HALF = 16            # words; a passage has two halves and overlaps the next by one
 MIN_COSINE = 0.3
 MIN_IDF = 1.0        # words more common than this carry no weight
@@ -76,36 +78,32 @@ def item_vectors(texts: list[bytes], idf: np.ndarray, hasher: WordHasher) -> tup
     return out, [words[0, a:b] for a, b in zip(first, first[1:])]
 
 
-def summed(items: DataFrame, part: Callable[[np.ndarray], np.ndarray], idf: np.ndarray) -> np.ndarray:
-    """Sum of ``part(vectors)`` over all items, added up pairwise on the executors."""
+class LatentSpace(NamedTuple):
+    """The main directions of a few items."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, total = WordHasher(), None
-        for _, texts in grouped(batches):
-            for i in range(0, len(texts), 500):
-                new = part(item_vectors(texts[i:i + 500], idf, hasher)[0])
-                total = new if total is None else total + new
-        if total is not None:
-            yield pa.RecordBatch.from_arrays([pa.array([total.astype(np.float32).tobytes()], pa.binary())], ["sum"])
-
-    def add(a: bytes, b: bytes) -> bytes:
-        return (np.frombuffer(a, np.float32) + np.frombuffer(b, np.float32)).tobytes()
+    begin: int           # number of its first item
+    place: np.ndarray    # row in ``folded`` of each feature, -1 for those of no item
+    folded: np.ndarray   # what a word with that feature adds to a passage
+    items: np.ndarray    # the items, as columns
 
-    parts = items.select("item_id", F.col("text").cast("binary")).mapInArrow(run, "sum binary")
-    return np.frombuffer(parts.rdd.map(lambda row: bytes(row["sum"])).treeReduce(add), np.float32)
 
-
-def latent_space(items: DataFrame, idf: np.ndarray, rank: int = RANK, seed: int = 1) -> np.ndarray:
-    """Basis (features, rank) of the items' main directions, by randomised decomposition.
-
-    A random subspace is multiplied twice by A'A, where A holds the items' vectors.
-    """
-    basis = np.random.default_rng(seed).normal(size=(FEATURES, rank)).astype(np.float32)
-    for _ in range(2):
-        product = summed(items, lambda a, q=basis: a.T @ (a @ q), idf).reshape(FEATURES, rank)
-        basis = np.linalg.qr(product)[0].astype(np.float32)
-    gram = summed(items, lambda a: (a @ basis).T @ (a @ basis), idf).reshape(rank, rank)
-    return (basis @ np.linalg.eigh(gram)[1][:, ::-1]).astype(np.float32)
+def latent_spaces(texts: list[bytes], idf: np.ndarray, hasher: WordHasher) -> tuple[list[LatentSpace], list[np.ndarray]]:
+    """Latent spaces of at most ``RANK`` items each, and the word hashes of all items."""
+    spaces, item_words = [], []
+    edges = np.linspace(0, len(texts), -(-len(texts) // RANK) + 1).astype(int).tolist()
+    for begin, end in zip(edges, edges[1:]):
+        vectors, words = item_vectors(texts[begin:end], idf, hasher)
+        item_words += words
+        used = np.flatnonzero(vectors.any(axis=0))
+        if not len(used):
+            continue
+        vectors, place = vectors[:, used], np.full(FEATURES, -1)
+        place[used] = np.arange(len(used))
+        _, sizes, directions = np.linalg.svd(vectors, full_matrices=False)
+        basis = directions[sizes > 1e-4 * sizes[0]].T
+        folded = (basis * idf[used, None]).astype(np.float32)
+        spaces.append(LatentSpace(begin, place, folded, (vectors @ basis).T))
+    return spaces, item_words
 
 
 def common_words(item: np.ndarray, region: np.ndarray) -> tuple[int, int]:
@@ -145,59 +143,43 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     if not n:
         return spark.createDataFrame([], schema)
     idf = inverse_frequencies(docs)
-    basis = latent_space(items, idf)
     blocks = -(-n // ITEM_BLOCK)
     found = None
     for block in range(blocks):
         own = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).toArrow()
-        one = texts.mapInArrow(searcher(own["item_id"], texts_of(own["text"].combine_chunks()), idf, basis), schema)
+        one = texts.mapInArrow(searcher(own["item_id"], texts_of(own["text"].combine_chunks()), idf), schema)
         found = one if found is None else found.union(one)
     return found
 
 
-def searcher(items: pa.ChunkedArray, item_texts: list[bytes], idf: np.ndarray, basis: np.ndarray):
+def searcher(items: pa.ChunkedArray, item_texts: list[bytes], idf: np.ndarray):
     """Function for mapInArrow that looks for a block of items in documents."""
     item_ids, item_type = items.to_pylist(), items.type
-    vectors, item_words = item_vectors(item_texts, idf, WordHasher())
-    latent = (vectors @ basis).T
-    folded = (basis * idf[:, None]).astype(np.float32)
-    folded[~vectors.any(axis=0)] = 0  # words of no item of this block
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, live = WordHasher(), folded.any(axis=1)
+        hasher = WordHasher()
+        spaces, item_words = latent_spaces(item_texts, idf, hasher)
         for batch in batches:
             rows = []
             for ids, texts in grouped(iter([batch])):
                 words, first = hasher(texts)
                 rows += [(ids[t], item_ids[i], share)
-                         for t, i, share in leaks_in(words, first, live)]
+                         for t, i, share in leaks_in(words, first, spaces, item_words)]
             types = (batch.schema.types[0], item_type, pa.float64())
             columns = [pa.array([r[k] for r in rows], types[k]) for k in range(3)]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "item_id", "coverage"])
 
-    def leaks_in(words: np.ndarray, first: np.ndarray, live: np.ndarray) -> list[tuple[int, int, float]]:
+    def leaks_in(words: np.ndarray, first: np.ndarray, spaces: list[LatentSpace],
+                 item_words: list[np.ndarray]) -> list[tuple[int, int, float]]:
         each, counts = feature(words), np.diff(first)
         halves = -(-counts // HALF) + 1  # an empty one ends each text
         half_first = np.concatenate([[0], np.cumsum(halves)])
         text_no = np.repeat(np.arange(len(counts)), counts)
         half = half_first[text_no] + (np.arange(len(each)) - first[text_no]) // HALF
         square = np.bincount(half, weights=idf[each] ** 2, minlength=half_first[-1])
-        sums = np.zeros((half_first[-1], basis.shape[1]), np.float32)
-        used = np.flatnonzero(live[each])
-        if not len(used):
-            return []
-        starts = np.flatnonzero(np.diff(half[used], prepend=-1))
-        sizes, place = np.diff(starts, append=len(used)), half[used[starts]]
-        for nth in range(sizes.max()):  # one word of every half at a time
-            more = sizes > nth
-            sums[place[more]] += folded[each[used[starts[more] + nth]]]
-        passages = sums[:-1] + sums[1:]
         norms = np.sqrt(square[:-1] + square[1:]) + 1e-9
-        # a passage that is too short in the latent space is close to no item
-        near = np.flatnonzero(np.einsum("ij,ij->i", passages, passages) >= (MIN_COSINE * norms) ** 2)
         best: dict[tuple[int, int], float] = {}
-        for row, item in np.argwhere(passages[near] @ latent >= MIN_COSINE * norms[near, None]).tolist():
-            at = int(near[row])
+        for at, item in (pair for space in spaces for pair in close_pairs(space, each, half, norms)):
             wanted = item_words[item]
             text = int(np.searchsorted(half_first, at, "right")) - 1
             begin = first[text] + (at - half_first[text]) * HALF
@@ -212,6 +194,29 @@ def searcher(items: pa.ChunkedArray, item_texts: list[bytes], idf: np.ndarray, b
     return run
 
 
+def close_pairs(space: LatentSpace, each: np.ndarray, half: np.ndarray, norms: np.ndarray) -> list[tuple[int, int]]:
+    """Pairs (passage, item) that are close by cosine.
+
+    ``each`` and ``half`` hold the feature and the half passage of every word,
+    ``norms`` the lengths of the passages.
+    """
+    place = space.place[each]
+    used = np.flatnonzero(place >= 0)
+    if not len(used):
+        return []
+    sums = np.zeros((len(norms) + 1, space.folded.shape[1]), np.float32)
+    starts = np.flatnonzero(np.diff(half[used], prepend=-1))
+    sizes, target = np.diff(starts, append=len(used)), half[used[starts]]
+    for nth in range(sizes.max()):  # one word of every half at a time
+        more = sizes > nth
+        sums[target[more]] += space.folded[place[used[starts[more] + nth]]]
+    passages = sums[:-1] + sums[1:]
+    # a passage that is too short in the latent space is close to no item
+    near = np.flatnonzero(np.einsum("ij,ij->i", passages, passages) >= (MIN_COSINE * norms) ** 2)
+    found = np.argwhere(passages[near] @ space.items >= MIN_COSINE * norms[near, None])
+    return list(zip(near[found[:, 0]].tolist(), (space.begin + found[:, 1]).tolist()))
+
+
 def drop_leaking(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that contain no benchmark item."""
     return docs.join(find_leaks(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti")

@@ -164,3 +164,20 @@ def test_leaks_are_found_if_reworded_and_only_then(spark):
     assert {(r.doc_id, r.item_id) for r in got} == want
     assert decontamination.drop_leaking(texts_frame(spark, texts), benchmark).count() == 240
     assert decontamination.find_leaks(texts_frame(spark, texts), benchmark.where("false")).collect() == []
+
+
+def test_leaks_of_a_large_benchmark_are_found(spark):
+    rng = random.Random(8)
+    vocabulary = ["the", "of", "and"] * 60 + ["".join(rng.choices("abcdefghijk", k=7)) for _ in range(3000)]
+    items = [" ".join(rng.choices(vocabulary, k=rng.randint(16, 55))) for _ in range(2000)]
+    texts = []
+    for i, item in enumerate(items):
+        words, copy = rng.choices(vocabulary, k=200), item.split()
+        if i % 2:
+            copy[3] = "reworded"
+        at = rng.randrange(len(words) + 1)
+        words[at:at] = copy
+        texts.append(" ".join(words))
+    benchmark = spark.createDataFrame([*enumerate(items)], "item_id int, text string")
+    got = decontamination.find_leaks(texts_frame(spark, texts), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in got} == {(i, i) for i in range(2000)}
