@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from plumage.llm.tables import written
 
-MAX_RATIO = 0.1  # share of a site's pages
+MAX_RATIO = 0.01  # share of a site's pages
 MIN_PAGES = 3
 
 
@@ -21,14 +21,18 @@ def boilerplate_lines(docs: DataFrame, site: str = "source", max_ratio: float =
                       min_pages: int = MIN_PAGES) -> DataFrame:
     """The boilerplate lines of each site: (site, lines), with lines as an array of hashes.
 
-    A line counts once per page.  It is boilerplate if at least ``min_pages``
-    pages and more than ``max_ratio`` of all pages of the site have it.  So a
-    site has fewer such lines than the mean number of lines per page divided by
-    ``max_ratio``.  Pages without a site form one site.
+    A line counts once per page, and pages of a site with the same lines count as
+    one, so that an article does not become boilerplate by being copied.  A line
+    is boilerplate if at least ``min_pages`` pages and more than ``max_ratio`` of
+    all pages of the site have it.  So a site has fewer such lines than the mean
+    number of lines per page divided by ``max_ratio``.  Pages without a site form
+    one site.  Passages that are spread over many sites, with few copies on each,
+    are not found.
     """
     lines = F.array_distinct(F.transform(F.split("text", "\n", -1), line_hash))
-    pages = docs.groupBy(F.col(site).alias("site")).agg(F.count("*").alias("pages"))
-    counts = (docs.select(F.col(site).alias("site"), F.explode(lines).alias("line")).where("line IS NOT NULL")
+    distinct = written(docs.select(F.col(site).alias("site"), lines.alias("lines")).distinct(), "distinct-pages")
+    pages = distinct.groupBy("site").agg(F.count("*").alias("pages"))
+    counts = (distinct.select("site", F.explode("lines").alias("line")).where("line IS NOT NULL")
               .groupBy("site", "line").agg(F.count("*").alias("n")).where(F.col("n") >= min_pages))
     same = counts["site"].eqNullSafe(pages["site"])
     return (counts.join(pages, same).where(F.col("n") > max_ratio * F.col("pages"))

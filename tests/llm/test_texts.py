@@ -86,6 +86,14 @@ def test_boilerplate_lines_go_and_copied_pages_stay(spark):
     assert line_dedup.drop_boilerplate(docs.where("false")).collect() == []
 
 
+def test_lines_on_few_of_many_pages_go_and_copied_articles_do_not_count(spark):
+    texts = [f"own text {i}" + "\nFollow us" * (i % 50 == 0) for i in range(300)]
+    texts += ["first part\nsecond part"] * 40 + ["first part\nmy view of it"]
+    docs = texts_frame(spark, texts).withColumn("source", F.lit("a"))
+    got = {r.doc_id: r.text for r in line_dedup.drop_boilerplate(docs).collect()}
+    assert [got[i] for i in range(341)] == [text.removesuffix("\nFollow us") for text in texts]
+
+
 def test_page_text_by_markup_and_by_repeats(spark):
     site = "https://h.example/"
     menu = "<div>Home News Sport Weather Travel Money Culture</div>"
