@@ -110,6 +110,21 @@ def test_page_text_by_markup_and_by_repeats(spark):
     assert got[11] == got[12] == "copied words of a whole article here" and got[13] == got[14] == ""
 
 
+def test_undeclared_articles_keep_their_text_on_hosts_of_any_size(spark):
+    menu = "<div>Home News Sport Weather Travel Money Culture</div>"
+    pages, want = [], {}
+    for host, n, copies in (("pair", 2, 0), ("small", 12, 0), ("large", 120, 40), ("mixed", 12, 0)):
+        articles = [f"story{i} " + " ".join(f"common{i % 12}-{k}" for k in range(8)) + f" thing{i}" for i in range(n)]
+        for article in articles + ["one article that was copied to many pages of this host"] * copies:
+            want[len(pages)] = article
+            pages.append((len(pages), f"https://{host}.example/{len(pages)}", f"{menu}<div>{article}</div>"))
+    for i in range(200):
+        want[len(pages)] = f"declared{i}"
+        pages.append((len(pages), f"https://mixed.example/{len(pages)}", f"<nav>Other{i}</nav><article>declared{i}</article>"))
+    data = spark.createDataFrame(pages, "page_id bigint, url string, html string").repartition(3)
+    assert {r.page_id: r.text for r in html_text.main_text(data).collect()} == want
+
+
 def test_archives_read_back_with_revisits_in_global_order(spark, tmp_path):
     long = "é" * 600
     html = {1: long, 2: long, 3: "short", 4: "short", 5: None, 6: "WARC/1.1\r\n\r\n" * 90, 7: long}
