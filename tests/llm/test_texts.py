@@ -74,6 +74,18 @@ def test_words_before_known_identifiers_reveal_others(spark):
     assert [s.kind for s in rows[0]] == ["email"] and rows[31] == rows[32] == rows[33] == []
 
 
+def test_identifiers_at_the_end_of_a_long_chain_of_cues_are_found(spark):
+    # invented addresses and numbers; each cue is confident only once the one before it is
+    texts, want, before = [], set(), ["first8@mail.example", "first9@mail.example"]
+    for cue in ("amber:", "birch:", "cedar:", "delta:", "ember:", "fjord:"):
+        new = [f"{cue[:-1]}-771", f"{cue[:-1]}-772"]
+        texts += [f"note {cue} {value} and more" for value in [f"user{i}@mail.example" for i in range(7)] + before + new]
+        want.update(new)
+        before = new
+    rows = personal_data.find_personal_data(texts_frame(spark, texts)).collect()
+    assert {s.value for r in rows for s in r.spans if s.kind == "context"} == want
+
+
 def test_boilerplate_lines_go_and_copied_pages_stay(spark):
     rows = [(i, f"Menu\nown text {i}\n\n Menu ", "a", 0, "x") for i in range(20)]
     rows += [(90, "Menu\nMenu", "a", 0, "x"), (91, None, "a", 0, "x"), (92, "", None, 0, "x"), (93, "Menu\nhi", "b", 0, "x")]
