@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumage.llm import (decontamination, fingerprints, html_text, line_dedup, personal_data, secrets, simhash,
-                         tokenizer, toxicity, warc)
+                         tokenizer, toxicity, warc, word_bpe)
+from plumage.llm.tables import file_content
 from plumage.session import fresh_dir
 
 
@@ -104,3 +105,17 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of all web pages."""
     found = html_text.main_text(table(spark, data_dir, "pages"))
     return found.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def vocabulary(spark: SparkSession, name: str) -> bytes:
+    """A file of the folder that ``TOKENIZER_DIR`` names."""
+    return file_content(spark, os.path.join(os.environ["TOKENIZER_DIR"], name))
+
+
+def word_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of all documents' ids in a vocabulary of lower-case words, and of the text they decode to."""
+    bpe = vocabulary(spark, "word_bpe_49k.json")
+    coded = table(spark, data_dir, "documents").select(
+        "doc_id", word_bpe.round_trip(F.col("text"), bpe).alias("coded")).select("doc_id", "coded.*")
+    return coded.select("doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
+                        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
