@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumage.llm import (decontamination, fingerprints, html_text, line_dedup, personal_data, secrets, simhash,
-                         tokenizer, toxicity, warc, word_bpe)
+from plumage.llm import (alignment, decontamination, fingerprints, html_text, line_dedup, personal_data, secrets,
+                         simhash, tokenizer, toxicity, warc, word_bpe)
 from plumage.llm.tables import file_content
 from plumage.session import fresh_dir
 
@@ -119,3 +119,13 @@ def word_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", word_bpe.round_trip(F.col("text"), bpe).alias("coded")).select("doc_id", "coded.*")
     return coded.select("doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
                         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def token_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentence piece vocabulary match in every document."""
+    byte_bpe, pieces = vocabulary(spark, "byte_bpe_50k.json"), vocabulary(spark, "piece_bpe_32k.model")
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    aligned = alignment.align(table(spark, data_dir, "documents"), byte_bpe, pieces)
+    found = alignment.with_link_counts(aligned.withColumn("groups_sha256", digest).drop("groups"),
+                                       alignment.vocabulary_size(pieces))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
