@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumage.llm import (alignment, decontamination, fingerprints, html_text, line_dedup, personal_data, secrets,
-                         simhash, tokenizer, toxicity, warc, word_bpe)
+from plumage.llm import (alignment, decontamination, fingerprints, html_text, line_dedup, personal_data, phrases,
+                         secrets, simhash, tokenizer, toxicity, warc, word_bpe)
 from plumage.llm.tables import file_content
 from plumage.session import fresh_dir
 
@@ -129,3 +129,8 @@ def token_links(spark: SparkSession, data_dir: str) -> DataFrame:
     found = alignment.with_link_counts(aligned.withColumn("groups_sha256", digest).drop("groups"),
                                        alignment.vocabulary_size(pieces))
     return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of each language."""
+    return phrases.collocations(table(spark, data_dir, "documents"))
