@@ -25,8 +25,8 @@ from plumage.llm.tables import written
 from plumage.llm.words import MULTIPLIER, WordHasher, mix, text_groups
 
 MAX_WORDS = 5
-GROUP = 4 << 20  # bytes of text hashed at a time
-HELD = 4_000_000  # counters that a task gathers before it hands them on
+GROUP = 2 << 20  # bytes of text hashed at a time
+HELD = 2_000_000  # counters that a task gathers before it hands them on
 PART_TEXT = 4 << 20  # characters of text per hash partition
 MAX_PARTS = 1 << 16
 MAX_FILTER_BITS = 1 << 27  # 16 MB; a fuller filter lets more rare phrases through, never fewer frequent ones
@@ -143,7 +143,7 @@ def frequent_keys(docs: DataFrame, sizes: range, threshold: int, n_parts: int, w
             rows = [(p, i, j) for p, (i, j) in enumerate(zip(at, at[1:])) if i < j]
             columns = ([p for p, _, _ in rows] * 2, [int(cs[i:j].sum()) for _, i, j in rows] + [None] * len(rows),
                        [None] * len(rows) + [ks[i:j].tobytes() for _, i, j in rows],
-                       [None] * len(rows) + [cs[i:j].astype(np.uint32).tobytes() for _, i, j in rows])
+                       [None] * len(rows) + [cs[i:j].tobytes() for _, i, j in rows])
             types = (pa.int32(), pa.int64(), pa.binary(), pa.binary())
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)],
                                               ["part", "total", "keys", "counts"])
@@ -156,7 +156,7 @@ def frequent_keys(docs: DataFrame, sizes: range, threshold: int, n_parts: int, w
                 single, at = phrases.keys(1)
                 known[at] = passes(single, words)
             found, times = np.unique(np.concatenate([phrases.keys(n, known)[0] for n in sizes]), return_counts=True)
-            keys, counts, held = [*keys, found], [*counts, times], held + len(found)
+            keys, counts, held = [*keys, found], [*counts, times.astype(np.uint32)], held + len(found)
             if held > HELD:
                 yield handed_on()
                 keys, counts, held = [], [], 0
@@ -171,7 +171,7 @@ def frequent_keys(docs: DataFrame, sizes: range, threshold: int, n_parts: int, w
                     total += row["total"]
                     continue
                 summary = summary or MisraGries(total, threshold)
-                summary.add(np.frombuffer(row["keys"], np.uint64), np.frombuffer(row["counts"], np.uint32).astype(np.int64))
+                summary.add(np.frombuffer(row["keys"], np.uint64), np.frombuffer(row["counts"], np.uint32))
             yield pa.RecordBatch.from_arrays([pa.array(summary.frequent().view(np.int64))], ["key"])
 
     found = docs.mapInArrow(summaries, "part int, total bigint, keys binary, counts binary")
