@@ -89,9 +89,10 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of all documents, learned from three quarters of the labelled ones."""
-    docs = table(spark, data_dir, "documents")
+    docs = table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    labels = table(spark, data_dir, "labels").select("doc_id", "toxic")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
-    model = toxicity.train(docs.join(table(spark, data_dir, "labels"), "doc_id").where(~held_out))
+    model = toxicity.train(docs.join(labels, "doc_id").where(~held_out))
     scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= toxicity.DEFAULT_THRESHOLD).cast("int"))
 

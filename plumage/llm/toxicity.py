@@ -46,7 +46,11 @@ def sigmoid(x):
 
 
 class Features:
-    """Embedding rows of all words of some texts."""
+    """Embedding rows of the words of some texts.
+
+    Words without an embedding are left out, so that the known ones before and
+    after them become neighbours, both when the filters learn and when they score.
+    """
 
     def __init__(self, known: np.ndarray):
         self.hasher, self.known = WordHasher(PREFIXES), known
@@ -59,7 +63,9 @@ class Features:
         hashes, first = self.hasher(texts)
         hashes += np.arange(len(hashes), dtype=np.uint64)[:, None]
         rows = self.slot[hashes >> np.uint64(64 - SLOT_BITS)]
-        return np.where(self.known[rows] == hashes, rows, 0), first
+        rows = np.where(self.known[rows] == hashes, rows, 0)
+        known = np.flatnonzero(rows.any(axis=0))
+        return rows[:, known], np.searchsorted(known, first)
 
 
 def select_features(texts: list[bytes], toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -106,10 +112,7 @@ def learn(texts: list[bytes], toxic: np.ndarray, seed: int = 1) -> Model:
     for epoch in range(EPOCHS):
         rate = 0.05 / (1 + epoch)
         for i in rng.permutation(len(rows)):
-            words = rows[i][:, rows[i].any(axis=0)] if rows[i].any() else rows[i][:, :1]
-            if not words.shape[1]:
-                words = np.zeros((len(PREFIXES) + 1, 1), np.int32)
-            padded = np.pad(words, ((0, 0), (2, 2)))
+            padded = np.pad(rows[i], ((0, 0), (2, 2)))
             x = embedding[padded].sum(axis=0)
             pooled, picks = [], []
             for k, width in enumerate(WIDTHS):
@@ -144,8 +147,7 @@ def score_texts(texts: list[bytes], model: Model, features: Features) -> np.ndar
     text_no = np.repeat(np.arange(n), np.diff(first))
     place = np.arange(rows.shape[1]) + around * (2 * text_no + 1)
     x = np.zeros((total + around, SIZE), np.float32)
-    live = np.flatnonzero(rows.any(axis=0))
-    x[place[live]] = model.embedding[rows[:, live]].sum(axis=0)
+    x[place] = model.embedding[rows].sum(axis=0)
     starts = first[:-1] + 2 * around * np.arange(n)
     stops = first[1:] + around * (2 * np.arange(n) + 1)
     cuts = np.column_stack([starts, stops]).reshape(-1)

@@ -5,11 +5,12 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import zlib
 
 import numpy as np
 from pyspark.sql import functions as F
 
-from plumage.llm import decontamination, html_text, line_dedup, personal_data, secrets, toxicity, warc
+from plumage.llm import decontamination, html_text, line_dedup, personal_data, queries, secrets, toxicity, warc
 
 
 def texts_frame(spark, texts):
@@ -180,6 +181,25 @@ def test_toxicity_on_held_out_texts(spark):
     assert toxicity.train(data.where("false")).thresholds == {}
 
 
+def test_toxic_words_may_stand_apart(spark, tmp_path):
+    """Two words that are bad only together, with unknown ones between them, through the registered job."""
+    rng = random.Random(8)
+    rows, labels = [], []
+    for i in range(1500):
+        bad = rng.random() < 0.3
+        pair = ["grimbold", "snarkish"] if bad else [rng.choice(["grimbold", "snarkish"])] * 2  # invented insults
+        noise = [f"noise{rng.randrange(10**9)}" for _ in range(rng.randint(2, 30))]
+        rows.append((i, " ".join([*noise, pair[0], *noise[:rng.randint(0, 4)], pair[1], *noise]), "en", True))
+        labels.append((i, int(bad), "x"))
+    # further columns whose names are also in the other table or the result
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic boolean").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame(labels, "doc_id long, toxic int, lang string").write.parquet(f"{tmp_path}/labels.parquet")
+    found = queries.toxicity_scores(spark, str(tmp_path)).where("held_out").collect()
+    truth = {i: bad for i, bad, _ in labels}
+    assert np.mean([r.predicted == truth[r.doc_id] for r in found]) > 0.9
+    assert len(found) == sum(zlib.crc32(str(i).encode()) % 4 == 2 for i in truth)
+
+
 def test_leaks_are_found_if_reworded_and_only_then(spark):
     rng = random.Random(7)
     vocabulary = ["the", "of", "and"] * 60 + ["".join(rng.choices("abcdefghijk", k=7)) for _ in range(3000)]
