@@ -21,7 +21,7 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents below their language's toxicity threshold, learned from the labelled ones."""
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "toxic")
-    return toxicity.drop_toxic(docs, toxicity.train(docs.join(labels, "doc_id"))).select(COLUMNS)
+    return toxicity.drop_toxic(docs, toxicity.train(docs.select("doc_id", "text", "lang").join(labels, "doc_id"))).select(COLUMNS)
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
