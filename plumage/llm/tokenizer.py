@@ -28,7 +28,7 @@ PARTS = re.compile(r"[ \t\n\r\x0b\x0c]*[^ \t\n\r\x0b\x0c]+|[ \t\n\r\x0b\x0c]+")
 #: The same cuts for texts that hold white space outside ASCII, which may continue a run.
 CAREFUL_CUTS = re.compile(r"(?<=\S)(?=[ \t\n\r\x0b\x0c])")
 OTHER_SPACE = re.compile(r"[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
-LONG_SPACE = re.compile(r"\s{1000,}")
+LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{1000,}")
 MAX_KNOWN = 100_000  # parts whose ids a task remembers
 ROWS = 200  # held as Python objects at a time
 
