@@ -17,9 +17,9 @@ from plumage.operators.aggregates import constants_fanout
 from plumage.plans import counts as C
 from plumage.plans.common import VALID_TWEETS_SQL, requests
 from plumage.schema import FOLLOWER_CLASSES
-from plumage.session import fresh_dir
+from plumage.session import fresh_dir, lasting_dir
 from plumage.sources.tables import request_stream, table_path
-from plumage.streaming import jobs
+from plumage.streaming import deletions, jobs, service
 from plumage.streaming.tables import CountTable
 
 KEY_TYPES = {
@@ -66,8 +66,11 @@ def running_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def state_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every key held in the country-hashtag count table."""
-    return count_table(spark, data_dir, C.COUNTRY_HASHTAGS).snapshot().select("country", "content_name")
+    """Every key that the country-hashtag count job holds in its streaming state."""
+    state_dir = fresh_dir(spark, "state-scan")
+    jobs.maintain_counts(spark, table_path(data_dir, "tweet_messages"), state_dir, C.COUNTRY_HASHTAGS,
+                         KEY_TYPES[C.COUNTRY_HASHTAGS.name], state_partitions=jobs.default_state_partitions(spark))
+    return service.state_rows(spark, f"{state_dir}/checkpoint").select("country", "content_name")
 
 
 def compact_count_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,6 +148,23 @@ def constants_per_request(spark: SparkSession, data_dir: str) -> DataFrame:
     return class_fanout(request_rows(spark, data_dir, "hashtag_count"))
 
 
+# The whole service ----------------------------------------------------------------------
+
+def request_service(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answers to the requests of all functions, from one state that later runs on the same folder resume."""
+    state_dir = lasting_dir(spark, "service", data_dir)
+    service.update(spark, table_path(data_dir, "tweet_messages"), state_dir,
+                   state_partitions=jobs.default_state_partitions(spark))
+    return service.answer(spark, requests(spark, data_dir), state_dir)
+
+
+def purge_deleted_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored tweets, free of all that their authors deleted."""
+    state_dir = fresh_dir(spark, "tweets")
+    deletions.keep_tweets(spark, table_path(data_dir, "tweet_messages"), state_dir)
+    return deletions.stored_tweets(spark, state_dir)
+
+
 # Stream taps and typed ingest ------------------------------------------------------
 
 def ingest_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -229,6 +249,11 @@ FROM tweet_messages"""
 STREAM_TAP_SQL = "SELECT kafka_partition, msg_offset, value FROM tweet_messages"
 STREAM_FANOUT_SQL = VALID_TWEETS_SQL + """SELECT 'hashtag' AS branch, tweet_id, unnest(hashtags) AS content_name FROM valid
 UNION ALL SELECT 'url', tweet_id, unnest(urls) FROM valid"""
+PURGE_DELETED_TWEETS_SQL = VALID_TWEETS_SQL + """, deleted AS (
+  SELECT DISTINCT json_extract(j, '$.delete.status.id')::BIGINT AS tweet_id FROM typed
+  WHERE json_type(j) = 'OBJECT' AND json_type(j, '$.delete.status.id') IN ('BIGINT', 'UBIGINT'))
+SELECT tweet_id, user_id, text FROM valid WHERE tweet_id NOT IN (SELECT tweet_id FROM deleted)
+QUALIFY row_number() OVER (PARTITION BY tweet_id ORDER BY kafka_partition, msg_offset) = 1"""
 _SENT = "kafka_partition, msg_offset, value, broker_ts FROM tweet_messages"
 _REPAIRED = r"""kafka_partition, msg_offset,
     regexp_replace(value, '"followers_count"\s*:\s*"(-?[0-9]+)"', '"followers_count":\1') AS value, broker_ts FROM tweet_messages"""

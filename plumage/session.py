@@ -8,6 +8,7 @@ work out of the box.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -36,3 +37,8 @@ def shared_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder for one run of job ``name`` under the shared root."""
     return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def lasting_dir(spark: SparkSession, name: str, source: str) -> str:
+    """The folder in which job ``name`` keeps its state about ``source`` from run to run."""
+    return f"{shared_root(spark)}/{name}-{hashlib.sha256(source.encode()).hexdigest()[:12]}"

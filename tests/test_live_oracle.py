@@ -14,6 +14,8 @@ CASES = [
     (live.top_hashtags_by_country, counts.TOP_HASHTAGS_BY_COUNTRY_SQL),
     (live.hashtag_count_by_follower_class, live.HASHTAG_COUNT_BY_FOLLOWER_CLASS_SQL),
     (live.count_per_actor, live.COUNT_PER_ACTOR_SQL),
+    (live.purge_deleted_tweets, live.PURGE_DELETED_TWEETS_SQL),
+    (live.state_scan, counts.COUNTRY_HASHTAG_COUNTS_SQL + " SELECT country, content_name FROM counts"),
     (live.ingest_tweets, live.INGEST_TWEETS_SQL),
     (live.quarantined_messages, rows.REJECTED_TWEETS_SQL),
     (live.recovered_from_quarantine, live.RECOVERED_SQL),
