@@ -33,7 +33,7 @@ PARTS = re.compile(r"{ws}*{text}+(?:\r{ws}*{text}*)*|{ws}+".format(ws=r"[^\S\x1c
 #: Pieces that would reach over the start of such a part.
 CROSSING = re.compile(r"[^ ] |.[^\S \r\x1c-\x1f]", re.DOTALL)
 BLOCK = 1 << 19  # characters of text aligned at a time
-MAX_KNOWN = 300_000  # parts of texts whose alignment a task remembers
+MAX_KNOWN = 100_000  # parts of texts whose alignment a task remembers
 BROADCAST_PAIRS = 8_000_000  # id pairs whose counts every executor can hold (under 400 MB)
 
 SCHEMA = ("doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups string, "
