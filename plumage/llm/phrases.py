@@ -7,7 +7,8 @@ occurrences divided by the wanted frequency.  Whenever counters run out, all
 counts shrink alike; no phrase of that frequency can vanish.  Summaries of parts of the corpus merge
 in the same way.  A second pass counts the surviving phrases exactly.
 
-Single words go first: phrases that hold a rare word are rare and need no counter.
+Single words go first, then pairs: phrases that hold a rare word or pair are rare
+themselves and need no counter.
 """
 
 from __future__ import annotations
@@ -41,10 +42,8 @@ def language_seed(lang: str) -> int:
     return int.from_bytes(hashlib.blake2b(lang.encode(), digest_size=8).digest(), "little")
 
 
-def passes(keys: np.ndarray, bits: np.ndarray | None) -> np.ndarray:
-    """Whether each key's bit is set; no filter lets all pass."""
-    if bits is None:
-        return np.ones(len(keys), bool)
+def passes(keys: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    """Whether each key's bit is set."""
     at = keys & np.uint64(len(bits) * 8 - 1)
     return (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
@@ -66,14 +65,15 @@ class Phrases:
         self.starts, self.ends = edges[::2], edges[1::2]
         self.piece = np.cumsum(data == 10, dtype=np.int32)[self.starts]
 
-    def keys(self, size: int, known: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    def keys(self, size: int, known: np.ndarray | None = None, span: int = 1) -> tuple[np.ndarray, np.ndarray]:
         """Hashes of all phrases of ``size`` words inside one piece, and each one's first word.
 
-        ``known``: for every word, whether phrases may hold it.
+        ``known``: for every word, whether the ``span`` words from there on are a phrase that
+        longer ones may hold.
         """
         n = max(len(self.words) - size + 1, 0)
         fits = self.piece[:n] == self.piece[len(self.words) - n:]
-        for i in range(size if known is not None else 0):
+        for i in range(size - span + 1 if known is not None else 0):
             fits &= known[i:i + n]
         at = np.flatnonzero(fits)
         total = self.seeds[at] + np.uint64(size)
@@ -81,6 +81,13 @@ class Phrases:
             total = total * MULTIPLIER + self.words[at + i]
         return mix(total), at
 
+    def passed(self, size: int, bits: np.ndarray) -> np.ndarray:
+        """For every word, whether a phrase of ``size`` words starts there and passes the filter."""
+        found = np.zeros(len(self.words), bool)
+        keys, at = self.keys(size)
+        found[at] = passes(keys, bits)
+        return found
+
     def text(self, first: int, size: int) -> bytes:
         return b" ".join(self.data[s:e] for s, e in zip(self.starts[first:first + size], self.ends[first:first + size]))
 
@@ -129,8 +136,12 @@ def batches_by_part(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, It
     return groupby(rows, lambda row: row["part"])
 
 
-def frequent_keys(docs: DataFrame, sizes: range, threshold: int, n_parts: int, words: np.ndarray | None) -> DataFrame:
-    """Hashes (``key``) of all phrases that occur ``threshold`` times or more, and of a few others."""
+def frequent_keys(docs: DataFrame, sizes: range, threshold: int, n_parts: int,
+                  shorter: np.ndarray | None = None, span: int = 1) -> DataFrame:
+    """Hashes (``key``) of all phrases that occur ``threshold`` times or more, and of a few others.
+
+    ``shorter`` is the filter of all frequent phrases of ``span`` words, if they are known.
+    """
 
     def summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Exact counters of some texts, cut by hash partition; before them a row with their total."""
@@ -150,12 +161,8 @@ def frequent_keys(docs: DataFrame, sizes: range, threshold: int, n_parts: int, w
 
         for texts, langs in grouped(batches):
             phrases = Phrases(hasher, texts, langs)
-            known = None
-            if words is not None:
-                known = np.zeros(len(phrases.words), bool)
-                single, at = phrases.keys(1)
-                known[at] = passes(single, words)
-            found, times = np.unique(np.concatenate([phrases.keys(n, known)[0] for n in sizes]), return_counts=True)
+            known = None if shorter is None else phrases.passed(span, shorter)
+            found, times = np.unique(np.concatenate([phrases.keys(n, known, span)[0] for n in sizes]), return_counts=True)
             keys, counts, held = [*keys, found], [*counts, times.astype(np.uint32)], held + len(found)
             if held > HELD:
                 yield handed_on()
@@ -206,9 +213,10 @@ def phrase_counts(docs: DataFrame, threshold: int, max_words: int = MAX_WORDS) -
     docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").where("text IS NOT NULL")
     size = docs.agg(F.sum(F.length("text"))).head()[0] or 0
     n_parts = min(MAX_PARTS, size // PART_TEXT + 1)
-    words = frequent_keys(docs, range(1, 2), threshold, n_parts, None)
-    longer = frequent_keys(docs, range(2, max_words + 1), threshold, n_parts, bit_filter(words))
-    wanted = bit_filter(words.union(longer))
+    words = frequent_keys(docs, range(1, 2), threshold, n_parts)
+    pairs = frequent_keys(docs, range(2, 3), threshold, n_parts, bit_filter(words))
+    longer = frequent_keys(docs, range(3, max_words + 1), threshold, n_parts, bit_filter(pairs), span=2)
+    wanted = bit_filter(words.union(pairs).union(longer))
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
@@ -217,11 +225,10 @@ def phrase_counts(docs: DataFrame, threshold: int, max_words: int = MAX_WORDS) -
             rows = [(lang, None, n) for lang, n in zip(langs, np.bincount(phrases.text_of, minlength=len(langs)).tolist())]
             known = None
             for n in range(1, max_words + 1):
-                keys, at = phrases.keys(n, known)
+                keys, at = phrases.keys(n, known, n - 1)
                 passed = passes(keys, wanted)
-                if n == 1:
-                    known = np.zeros(len(phrases.words), bool)
-                    known[at] = passed
+                known = np.zeros(len(phrases.words), bool)
+                known[at] = passed
                 _, first, times = np.unique(keys[passed], return_index=True, return_counts=True)
                 first = at[passed][first]
                 rows += [(langs[t], phrases.text(i, n), c) for t, i, c in
