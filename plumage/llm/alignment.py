@@ -14,6 +14,7 @@ of its group after a few numpy passes, for all texts of a batch at once.
 from __future__ import annotations
 
 import json
+import os
 import re
 from collections.abc import Iterator
 from itertools import chain
@@ -33,7 +34,8 @@ PARTS = re.compile(r"{ws}*{text}+(?:\r{ws}*{text}*)*|{ws}+".format(ws=r"[^\S\x1c
 #: Pieces that would reach over the start of such a part.
 CROSSING = re.compile(r"[^ ] |.[^\S \r\x1c-\x1f]", re.DOTALL)
 BLOCK = 1 << 19  # characters of text aligned at a time
-MAX_KNOWN = 100_000  # parts of texts whose alignment a task remembers
+STEP = 4096  # parts that a library encodes at a time
+MAX_KNOWN = 200_000  # parts of texts whose alignment a task remembers
 BROADCAST_PAIRS = 8_000_000  # id pairs whose counts every executor can hold (under 400 MB)
 
 SCHEMA = ("doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups string, "
@@ -127,8 +129,9 @@ class Aligner:
 
     def _learn(self, parts: list[str]) -> None:
         """Align new parts, all at once."""
-        a = [e.ids for e in self.a.encode_batch_fast(parts, add_special_tokens=False)]
-        b = self._pieces(parts)
+        steps = [parts[i:i + STEP] for i in range(0, len(parts), STEP)]
+        a = [e.ids for step in steps for e in self.a.encode_batch_fast(step, add_special_tokens=False)]
+        b = [ids for step in steps for ids in self._pieces(step)]
         whole = "".join(parts).encode()
         if not all(whole == b"".join(map(of.__getitem__, chain.from_iterable(ids)))
                    for of, ids in ((self.bytes_a, a), (self.bytes_b, b))):
@@ -226,6 +229,7 @@ def align(docs: DataFrame, byte_bpe_json: bytes, piece_model: bytes) -> DataFram
     """
 
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core; more threads take memory
         aligner = Aligner(byte_bpe_json, piece_model)
         for batch in batches:
             for block in blocks(batch):
