@@ -236,3 +236,35 @@ def test_leaks_of_a_large_benchmark_are_found(spark):
     benchmark = spark.createDataFrame([*enumerate(items)], "item_id int, text string")
     got = decontamination.find_leaks(texts_frame(spark, texts), benchmark).collect()
     assert {(r.doc_id, r.item_id) for r in got} == {(i, i) for i in range(2000)}
+
+
+def test_exact_copies_are_found_for_items_and_documents_of_any_length(spark):
+    rng = np.random.default_rng(5)
+    words = np.array([f"w{i}" for i in range(20000)])
+
+    def prose(n):  # made-up words; a few of them are very frequent
+        return " ".join(words[np.minimum(rng.zipf(1.3, n) - 1, 19999)])
+
+    items = [prose(n) for n in (5, 7, 12, 30, 120, 400, 1000) for _ in range(6)]
+    texts = []
+    for length in (100, 3000, 40000):
+        for item in items:
+            before = int(rng.integers(length))
+            texts.append(f"{prose(before)} {item} {prose(length - before)}")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
+    got = {(r.doc_id, r.item_id) for r in decontamination.find_leaks(texts_frame(spark, texts), benchmark).collect()}
+    assert {(i, i % len(items)) for i in range(len(texts))} <= got
+    plain = {(d, i) for d, text in enumerate(texts) for i, item in enumerate(items) if f" {item} " in f" {text} "}
+    assert {(d, i) for d, i in got if i < 12} == {(d, i) for d, i in plain if i < 12}
+
+
+def test_a_declared_article_wins_over_its_wrapper_and_over_teasers(spark):
+    story = "<h1>T</h1><p>story text</p>"
+    pages = [f"<div class='with-sidebar'><article>{story}</article><div class='sidebar'>x</div></div>",
+             f"<html><head><title>t</title><meta charset=x><body><main>{story}</main></html>",
+             f"<head><title>t</title><article>{story}</article>",
+             f"<article>{story}</article><article class='teaser'>more</article>",
+             f"<div class='sticky-header'><main>{story}<article class='comment'>me</article></main></div>",
+             f"<div class=sidebar><article>other</article></div><article>{story}</article>"]
+    data = spark.createDataFrame([(i, None, page) for i, page in enumerate(pages)], "page_id bigint, url string, html string")
+    assert [r.text for r in html_text.main_text(data).collect()] == ["T story text"] * len(pages)
