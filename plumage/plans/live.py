@@ -19,7 +19,7 @@ from plumage.plans.common import VALID_TWEETS_SQL, requests
 from plumage.schema import FOLLOWER_CLASSES
 from plumage.session import fresh_dir, lasting_dir
 from plumage.sources.tables import request_stream, table_path
-from plumage.streaming import deletions, jobs, service
+from plumage.streaming import daily, deletions, jobs, service
 from plumage.streaming.tables import CountTable
 
 KEY_TYPES = {
@@ -27,7 +27,6 @@ KEY_TYPES = {
     C.COUNTRY_HASHTAGS.name: ["string", "string"],
     C.ACTORS.name: ["string"],
     C.HASHTAGS.name: ["string"],
-    C.DAILY_HASHTAGS.name: ["date", "string", "boolean"],
 }
 
 
@@ -62,7 +61,7 @@ def maintain_actor_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def running_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """All-time count per hashtag over the live stream, with no expiry."""
-    return count_table(spark, data_dir, C.HASHTAGS).snapshot()
+    return count_table(spark, data_dir, C.HASHTAGS, by_ranges=True).snapshot()
 
 
 def state_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,13 +82,14 @@ def compact_count_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_hashtag_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hashtag counts per UTC day of writing, split by whether the tweet landed before the day was over.
 
-    The counts have no expiry, so a late tweet corrects its day whenever it arrives.
+    The days that the stream finished are read as they were published and corrected; the last
+    ones, still open when the stream ends, follow as counted so far.
     """
-    counts = count_table(spark, data_dir, C.DAILY_HASHTAGS).snapshot()
-    late = F.sum(F.when(F.col("late"), F.col("count")).otherwise(0))
-    total = F.sum("count")
-    return counts.groupBy("day", "content_name").agg(
-        (total - late).alias("on_time"), late.alias("late"), total.alias("total"))
+    state_dir = fresh_dir(spark, "daily")
+    daily.publish_days(spark, table_path(data_dir, "tweet_messages"), state_dir, C.DAILY_HASHTAGS,
+                       state_partitions=jobs.default_state_partitions(spark))
+    counts = daily.published_days(spark, state_dir).unionByName(daily.open_days(spark, state_dir))
+    return counts.withColumn("total", F.col("on_time") + F.col("late"))
 
 
 # Rankings from the live tables -----------------------------------------------------

@@ -21,7 +21,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from plumage.operators.parse import (
@@ -35,6 +35,7 @@ from plumage.operators.parse import (
 )
 from plumage.operators.search import TERM_BUCKETS, postings, term_bucket
 from plumage.sources.tables import message_source
+from plumage.streaming.ranges import new_messages
 from plumage.streaming.tables import BatchTable, CountTable
 
 log = logging.getLogger(__name__)
@@ -43,6 +44,9 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 
 BatchHook = Callable[[int], None]
 
+DOCUMENTS_PER_FILE = 1_000_000  # documents whose postings of a term bucket one task writes
+COMPACT_AFTER = 32              # micro-batches of the search index, or a quarter of all if that is more
+
 # Schemas of the tables the jobs write, so that a table with no committed
 # batch yet reads as empty.
 TWEETS_DDL = (
@@ -112,11 +116,19 @@ def _run(
     return query
 
 
-def unique_messages(stream: DataFrame, columns, extra=()) -> DataFrame:
-    """Valid tweets of a message stream with ``columns``, one row per message."""
-    typed = flatten_tweets(parse_messages(stream), *extra)
+def unique_messages(stream: DataFrame, columns, extra=(), by_ranges: bool = False) -> DataFrame:
+    """Valid tweets of a message stream with ``columns``, one row per message.
+
+    ``by_ranges``: remember ranges of offsets (see :mod:`plumage.streaming.ranges`)
+    instead of every message, for streams that run for long.
+    """
+    parsed = parse_messages(stream)
     keep = list(MESSAGE_KEY) + [c for c in columns if c not in MESSAGE_KEY]
-    return typed.select(*keep).dropDuplicates(MESSAGE_KEY)
+    if not by_ranges:
+        return flatten_tweets(parsed, *extra).select(*keep).dropDuplicates(MESSAGE_KEY)
+    # Rejected messages go along, as their offsets would otherwise be gaps between ranges.
+    all_messages = parsed.withColumns({"valid": F.col("reason").isNull(), "reason": F.lit(None).cast("string")})
+    return new_messages(flatten_tweets(all_messages, *extra, "valid").select(*keep, "valid")).where("valid").drop("valid")
 
 
 # Count tables ------------------------------------------------------------------------
@@ -132,6 +144,7 @@ def maintain_counts(
     max_files_per_trigger: int | None = None,
     after_batch: BatchHook | None = None,
     state_partitions: int | None = None,
+    by_ranges: bool = False,
 ) -> CountTable:
     """Keep the all-time count table of a count definition up to date.
 
@@ -139,11 +152,12 @@ def maintain_counts(
     definition and counted with a streaming aggregation in update mode.  Each
     micro-batch hands the absolute counts of the keys it touched to the count
     table, which writes them idempotently and then commits the batch.  State
-    has no expiry and nothing is dropped for being late.
+    has no expiry and nothing is dropped for being late.  ``by_ranges`` must stay
+    the same for a ``state_dir``.
     """
     table = CountTable(spark, f"{state_dir}/table", definition.keys, key_types)
     stream = message_source(spark, messages_path, max_files_per_trigger)
-    rows = definition.rows(unique_messages(stream, definition.columns, definition.extra))
+    rows = definition.rows(unique_messages(stream, definition.columns, definition.extra, by_ranges))
     counts = rows.groupBy(*definition.keys).agg(F.count(F.lit(1)).alias("count"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -169,16 +183,19 @@ def ingest(
 ) -> tuple[BatchTable, BatchTable]:
     """Parse the message stream into a typed tweets table and a quarantine table.
 
-    Each micro-batch is parsed once (persisted while both sinks are written).
-    Rows landed twice are removed before parsing, so every message reaches
-    exactly one of the two tables, once, also across restarts.
+    Each message is parsed once.  Copies are removed after that, so that only the
+    bodies of rejected messages are shuffled.  Every message reaches exactly one
+    of the two tables, once, also across restarts.
     """
     tweets_table = BatchTable(spark, f"{state_dir}/tweets", TWEETS_DDL)
     quarantine = BatchTable(spark, f"{state_dir}/quarantine", QUARANTINE_DDL)
-    stream = message_source(spark, messages_path, max_files_per_trigger).dropDuplicates(MESSAGE_KEY)
+    rejected = F.col("reason").isNotNull()
+    stream = parse_messages(message_source(spark, messages_path, max_files_per_trigger)).select(
+        *MESSAGE_KEY, F.when(~rejected, F.col("tweet")).alias("tweet"), F.when(rejected, F.col("value")).alias("value"),
+        "reason").dropDuplicates(MESSAGE_KEY)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_messages(batch).persist()
+        parsed = batch.persist()
         try:
             tweets_table.write(flatten_tweets(parsed).select(*TWEET_COLUMNS), batch_id)
             quarantine.write(
@@ -197,33 +214,28 @@ def ingest(
 
 
 def recover(spark: SparkSession, state_dir: str) -> BatchTable:
-    """Turn quarantined messages whose only fault is a follower count sent as text into typed tweets.
+    """Move quarantined messages whose only fault is a follower count sent as text to the typed tweets.
 
-    ``state_dir`` is that of :func:`ingest`.  Every run takes the messages
-    quarantined since the last one, so running again adds nothing twice.
-    :func:`all_tweets` then includes the recovered tweets and
-    :func:`open_quarantine` no longer has their messages.
+    ``state_dir`` is that of :func:`ingest`.  The repaired tweets are listed in a
+    table of their own, which is returned, then added to the tweets table and
+    taken out of the quarantine.  A run that failed is completed by the next one;
+    messages are added once, however often this runs.
     """
+    tweets = BatchTable(spark, f"{state_dir}/tweets", TWEETS_DDL)
     quarantine = BatchTable(spark, f"{state_dir}/quarantine", QUARANTINE_DDL)
-    recovered = BatchTable(spark, f"{state_dir}/recovered", TWEETS_DDL)
-    newest, done = quarantine.committed_batch(), recovered.committed_batch()
-    if newest is not None and newest != done:
+    repaired = BatchTable(spark, f"{state_dir}/recovered", TWEETS_DDL)
+    newest, settled = quarantine.committed_batch(), quarantine.compacted_version()
+    if newest is None or newest == settled:
+        return repaired
+    done = repaired.committed_batch()
+    if newest != done:
         found = recovered_tweets(quarantine.batches(after=done, upto=newest))
-        recovered.write(found.select(*TWEET_COLUMNS), newest)
-        recovered.commit(newest)
-    return recovered
-
-
-def all_tweets(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The typed tweets of :func:`ingest`, with those that :func:`recover` repaired."""
-    return BatchTable(spark, f"{state_dir}/tweets", TWEETS_DDL).read().unionByName(
-        BatchTable(spark, f"{state_dir}/recovered", TWEETS_DDL).read())
-
-
-def open_quarantine(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The rejected messages that were not recovered."""
-    recovered = BatchTable(spark, f"{state_dir}/recovered", TWEETS_DDL).read().select(*MESSAGE_KEY)
-    return BatchTable(spark, f"{state_dir}/quarantine", QUARANTINE_DDL).read().join(recovered, MESSAGE_KEY, "left_anti")
+        repaired.write(found.select(*TWEET_COLUMNS), newest)
+        repaired.commit(newest)
+    moved = repaired.batches(after=settled, upto=newest).drop("batch_id")
+    tweets.add(moved.join(tweets.read().select(*MESSAGE_KEY), MESSAGE_KEY, "left_anti").select(*TWEET_COLUMNS))
+    quarantine.compact(without=moved.select(*MESSAGE_KEY))
+    return repaired
 
 
 # Raw taps --------------------------------------------------------------------------
@@ -236,7 +248,7 @@ def tap(
     label: str | None = None,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
-    console: bool = False,
+    console_rows: int = 0,
     state_partitions: int | None = None,
 ) -> BatchTable:
     """Log every raw message as it arrives, unparsed and not de-duplicated.
@@ -244,7 +256,7 @@ def tap(
     With ``label``, each row is also tagged with the label, the index of the
     partition that processed it and the number of partitions of that step,
     and the row total of each micro-batch is logged.  Rows go to a trace
-    table (and, with ``console``, also to standard output).
+    table; the first ``console_rows`` of each micro-batch are also printed in full.
     """
     trace = BatchTable(spark, f"{state_dir}/trace", TRACE_DDL if label is None else LABELLED_TRACE_DDL)
     stream = message_source(spark, messages_path, max_files_per_trigger)
@@ -260,14 +272,11 @@ def tap(
                 F.spark_partition_id().alias("partition_id"),
                 F.lit(n_parts).alias("partition_count"),
             )
-        rows = rows.persist()
-        try:
-            trace.write(rows, batch_id)
-            total = rows.count()
-            if console:
-                rows.show(truncate=80)
-        finally:
-            rows.unpersist()
+        metrics = Observation()
+        trace.write(rows.observe(metrics, F.count(F.lit(1)).alias("rows")), batch_id)
+        total = metrics.get["rows"]
+        if console_rows:
+            rows.write.format("console").mode("append").option("numRows", console_rows).option("truncate", False).save()
         trace.commit(batch_id, total)
         log.info("batch %s of %s: %s rows", batch_id, label or "tap", total)
 
@@ -366,7 +375,8 @@ def maintain_index(
     A tweet is indexed once: the stream keeps every indexed tweet id in its
     de-duplication state, so a redelivered or replayed tweet adds nothing.
     Postings of a micro-batch are laid out by term bucket, so a search reads
-    only the buckets of its terms.  The number of items indexed per batch is
+    only the buckets of its terms.  After every ``COMPACT_AFTER`` micro-batches
+    or more, their small files are merged.  The number of items indexed per batch is
     logged.
     """
     docs_table = BatchTable(spark, f"{state_dir}/documents", DOCUMENTS_DDL)
@@ -380,15 +390,21 @@ def maintain_index(
         docs = batch.persist()
         try:
             docs_table.write(docs, batch_id)
-            # One shuffle by bucket keeps the batch at one file per bucket,
-            # instead of one per task and bucket.
-            post = postings(docs).withColumn("bucket", term_bucket("term"))
-            post_table.write(post.repartition(TERM_BUCKETS, "bucket"), batch_id, partition_by=["bucket"])
             items = docs.count()
+            # A shuffle by bucket gives one file per bucket, instead of one per task
+            # and bucket.  In large batches every bucket, and so every frequent
+            # term, is spread over several files by document.
+            parts = 1 + items // DOCUMENTS_PER_FILE
+            post = postings(docs).withColumn("bucket", term_bucket("term"))
+            part = F.pmod(F.xxhash64("tweet_id"), F.lit(parts))
+            post_table.write(post.repartition(TERM_BUCKETS * parts, "bucket", part), batch_id, partition_by=["bucket"])
         finally:
             docs.unpersist()
         docs_table.commit(batch_id, items)
         post_table.commit(batch_id)
+        merged = post_table.compacted_version() or 0
+        if batch_id - merged >= max(COMPACT_AFTER, merged // 4):
+            post_table.compact(partition_by=["bucket"])
         log.info("search index batch %s: %s documents indexed", batch_id, items)
         if after_batch is not None:
             after_batch(batch_id)

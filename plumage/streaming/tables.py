@@ -73,6 +73,12 @@ class BatchTable:
         ).coalesce(1)
         marker.write.mode("overwrite").parquet(f"{self.path}/_commits/batch_id={batch_id}")
 
+    def add(self, rows: DataFrame) -> None:
+        """Add rows to what the newest committed batch holds."""
+        upto = self.committed_batch()
+        folder = f"base/version={upto}" if upto == self.compacted_version() else f"data/batch_id={upto}"
+        rows.write.mode("append").parquet(f"{self.path}/{folder}")
+
     def _is_committed(self, batch_id: int) -> bool:
         done = self.committed_batch()
         return done is not None and batch_id <= done
@@ -134,19 +140,21 @@ class BatchTable:
         """What readers see once ``batch_id`` is the newest committed batch."""
         return self.read(before=batch_id + 1)
 
-    def compact(self, partition_by: Sequence[str] = ()) -> int | None:
+    def compact(self, partition_by: Sequence[str] = (), without: DataFrame | None = None) -> int | None:
         """Fold every committed batch into one base version and switch readers to it.
 
         Readers pick the newest compaction marker, so the switch is atomic; the
         base is written before its marker, and batches after it (including the
         newest uncompacted one) stay readable.  The newest commit is looked up once,
         so a batch that is committed meanwhile is neither lost nor read twice.
-        Returns the new version.
+        Rows with the values of a row of ``without`` are left out.  Returns the new version.
         """
         upto = self.committed_batch()
         if upto is None or upto == self.compacted_version():
             return self.compacted_version()
         snapshot = self.rows_upto(upto)
+        if without is not None:
+            snapshot = snapshot.join(without, without.columns, "left_anti").select(*snapshot.columns)
         if partition_by:
             snapshot = snapshot.hint("rebalance", *partition_by)  # splits large ones
         writer = snapshot.write.mode("overwrite")

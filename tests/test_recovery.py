@@ -59,6 +59,24 @@ def test_ingest_writes_each_message_once_across_restarts(spark, sf001, split_mes
     assert_same_rows(quarantine.read(), rejected_tweets(spark, sf001).collect())
 
 
+def test_repaired_messages_move_from_the_quarantine_to_the_tweets_once(spark, split_messages):
+    state = fresh_dir(spark, "recovery-repair")
+    with pytest.raises(Exception):
+        jobs.ingest(spark, split_messages, state, max_files_per_trigger=1, after_batch=_fail_after_first)
+    for _ in range(2):  # first with one batch, then with all
+        tweets, quarantine = (jobs.BatchTable(spark, f"{state}/{name}", ddl) for name, ddl in
+                              (("tweets", jobs.TWEETS_DDL), ("quarantine", jobs.QUARANTINE_DDL)))
+        typed, rejected = tweets.read().count(), quarantine.read().count()
+        before = jobs.BatchTable(spark, f"{state}/recovered", jobs.TWEETS_DDL).read().count()
+        for _ in range(2):
+            repaired = jobs.recover(spark, state).read()
+        moved = repaired.count() - before
+        assert moved > 0 and (tweets.read().count(), quarantine.read().count()) == (typed + moved, rejected - moved)
+        assert repaired.join(tweets.read(), ["kafka_partition", "msg_offset"], "left_anti").isEmpty()
+        assert repaired.join(quarantine.read(), ["kafka_partition", "msg_offset"], "left_semi").isEmpty()
+        jobs.ingest(spark, split_messages, state, max_files_per_trigger=1)
+
+
 def test_index_has_no_duplicate_postings_after_restart(spark, sf001, split_messages):
     from plumage.plans.search import batch_postings
 
