@@ -54,24 +54,31 @@ def _is_string(field: Column) -> Column:
 
 
 def _has_string_types(t: Column) -> Column:
-    """Whether all string fields of a parsed tweet were sent as strings."""
+    """Whether the text and the string fields of user, place and entities were sent as strings."""
     user, entities = t["user"], t["entities"]
-    single = [t["text"], t["created_at"], user["screen_name"], user["lang"], t["place"]["country_code"]]
+    single = [t["text"], user["screen_name"], user["lang"], t["place"]["country_code"]]
     fits = F.coalesce(F.forall(entities["hashtags"], lambda h: _is_string(h["text"])), F.lit(True))
     fits &= F.coalesce(F.forall(entities["urls"], lambda u: _is_string(u["url"]) & _is_string(u["expanded_url"])),
                        F.lit(True))
+    fits &= F.coalesce(F.forall(entities["user_mentions"], lambda m: _is_string(m["screen_name"])), F.lit(True))
     for field in single:
         fits &= _is_string(field)
     return fits
 
 
 def parse_messages(messages: DataFrame, schema: T.StructType = tweet_json_schema()) -> DataFrame:
-    """Add the parsed body ``tweet`` and the rejection ``reason`` (null when valid)."""
-    body = F.concat(F.lit('{"tweet":['), F.col("value"), F.lit("]}"))
+    """Add the parsed body ``tweet`` and the rejection ``reason`` (null when valid).
+
+    A body that closes the array around it and opens another one loses one of
+    the two marks, which carry the body's own hash, so it can't write them itself.
+    """
+    mark = F.xxhash64("value")
+    body = F.concat(F.lit('{"tweet":[{"id":'), mark, F.lit("},"), F.col("value"), F.lit(',{"id":'), mark, F.lit("}]}"))
     parsed = messages.select(
         "*", F.inline(F.array(F.struct(F.from_json(body, schema, JSON_OPTIONS).alias("_body")))))
-    broken = F.col("_body").isNull() | F.col("_body")[CORRUPT].isNotNull() | (F.size("_body.tweet") != 1)
-    t = F.get("_body.tweet", F.lit(0))
+    first, t, last = (F.get("_body.tweet", F.lit(i)) for i in range(3))
+    whole = (F.size("_body.tweet") == 3) & (first["id"] == mark) & (last["id"] == mark)
+    broken = F.col("_body")[CORRUPT].isNotNull() | ~F.coalesce(whole, F.lit(False))
     reason = (
         F.when(F.col("value").isNull() | broken | t.isNull() | ~_has_string_types(t), F.lit("malformed"))
         .when(t["id"].isNull(), F.lit("not_a_tweet"))

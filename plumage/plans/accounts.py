@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from plumage.functions.scalar import follower_class, utc_day
 from plumage.operators.aggregates import top_n_per_group
-from plumage.operators.parse import distinct_messages, flatten_tweets, parse_messages
+from plumage.operators.parse import distinct_messages, flatten_tweets, parse_messages, string_of
 from plumage.plans.common import FOLLOWER_CLASS_SQL, VALID_TWEETS_SQL, messages, tweets
 from plumage.schema import tweet_json_schema
 from plumage.session import shared_root
@@ -60,8 +60,9 @@ def top_mentions(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     An account is its id; the name shown is one that was used for it on that day.
     """
     landed = read_messages(spark, table_path(data_dir, "mention_messages"))
-    mentions = F.try_variant_get(F.col("tweet.entities.user_mentions"), "$", "array<struct<id:bigint,screen_name:string>>")
-    parsed = parse_messages(landed, tweet_json_schema(entities=("user_mentions",)))
+    mentions = F.transform("tweet.entities.user_mentions", lambda m: F.struct(
+        m["id"].alias("id"), string_of(m["screen_name"]).alias("screen_name")))
+    parsed = parse_messages(landed)
     found = distinct_messages(parsed.where("reason IS NULL").select(
         "kafka_partition", "msg_offset", utc_day("broker_ts").alias("day"), mentions.alias("mentions")))
     counts = (found.select("day", F.inline("mentions")).where("id IS NOT NULL")

@@ -19,7 +19,6 @@ checked AS (
             (coalesce(json_type(j, '$.id'), 'NULL') IN ('BIGINT', 'NULL')
              OR (json_type(j, '$.id') = 'UBIGINT' AND json_extract(j, '$.id')::UBIGINT <= 9223372036854775807))
         AND coalesce(json_type(j, '$.text'), 'NULL') IN ('VARCHAR', 'NULL')
-        AND coalesce(json_type(j, '$.created_at'), 'NULL') IN ('VARCHAR', 'NULL')
         AND coalesce(json_type(j, '$.user'), 'NULL') IN ('OBJECT', 'NULL')
         AND (coalesce(json_type(j, '$.user.id'), 'NULL') IN ('BIGINT', 'NULL')
              OR (json_type(j, '$.user.id') = 'UBIGINT' AND json_extract(j, '$.user.id')::UBIGINT <= 9223372036854775807))
@@ -33,6 +32,10 @@ checked AS (
         AND coalesce(json_type(j, '$.entities'), 'NULL') IN ('OBJECT', 'NULL')
         AND coalesce(json_type(j, '$.entities.hashtags'), 'NULL') IN ('ARRAY', 'NULL')
         AND coalesce(json_type(j, '$.entities.urls'), 'NULL') IN ('ARRAY', 'NULL')
+        AND coalesce(json_type(j, '$.entities.user_mentions'), 'NULL') IN ('ARRAY', 'NULL')
+        AND len(list_filter(coalesce(json_extract(j, '$.entities.user_mentions[*]'), []), lambda x: json_type(x) NOT IN ('OBJECT', 'NULL'))) = 0
+        AND len(list_filter(coalesce(json_extract(j, '$.entities.user_mentions[*].screen_name'), []), lambda x: json_type(x) NOT IN ('VARCHAR', 'NULL'))) = 0
+        AND len(list_filter(coalesce(json_extract(j, '$.entities.user_mentions[*].id'), []), lambda x: json_type(x) NOT IN ('BIGINT', 'UBIGINT', 'NULL'))) = 0
         AND len(list_filter(coalesce(json_extract(j, '$.entities.hashtags[*]'), []), lambda x: json_type(x) NOT IN ('OBJECT', 'NULL'))) = 0
         AND len(list_filter(coalesce(json_extract(j, '$.entities.hashtags[*].text'), []), lambda x: json_type(x) NOT IN ('VARCHAR', 'NULL'))) = 0
         AND len(list_filter(coalesce(json_extract(j, '$.entities.urls[*]'), []), lambda x: json_type(x) NOT IN ('OBJECT', 'NULL'))) = 0

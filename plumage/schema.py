@@ -40,16 +40,13 @@ REQUEST_SCHEMA = T.StructType(
     ]
 )
 
-def tweet_json_schema(
-    followers_count: T.DataType = T.IntegerType(), entities: tuple[str, ...] = (), fields: tuple[str, ...] = ()
-) -> T.StructType:
-    """Schema of a message body put in an array, ``{"tweet": [body]}``.
+def tweet_json_schema(followers_count: T.DataType = T.IntegerType(), fields: tuple[str, ...] = ()) -> T.StructType:
+    """Schema of a message body put in an array between two marks, ``{"tweet": [mark, body, mark]}``.
 
-    In the array, text after the body breaks the JSON, or makes a second
+    In the array, text after the body breaks the JSON, or makes a further
     element, instead of being ignored.  Strings are read as variants, which keep their JSON
-    type; as strings, a number would pass for its own text.  ``entities`` and
-    ``fields`` name further fields of the entities and of the tweet to read as
-    variants, whatever their type.
+    type; as strings, a number would pass for its own text.  ``fields`` names further
+    fields of the tweet to read as variants, whatever their type.
     """
 
     def struct(*parts, **kinds) -> T.StructType:
@@ -57,7 +54,8 @@ def tweet_json_schema(
         return T.StructType(variants + [T.StructField(name, kind) for name, kind in kinds.items()])
 
     user = struct("screen_name", "lang", id=T.LongType(), followers_count=followers_count)
-    contents = struct(*entities, hashtags=T.ArrayType(struct("text")), urls=T.ArrayType(struct("url", "expanded_url")))
+    contents = struct(hashtags=T.ArrayType(struct("text")), urls=T.ArrayType(struct("url", "expanded_url")),
+                      user_mentions=T.ArrayType(struct("screen_name", id=T.LongType())))
     tweet = struct("created_at", "text", "retweet_count", "favorite_count", *fields,
                    id=T.LongType(), user=user, place=struct("country_code"), entities=contents)
     return T.StructType([T.StructField("tweet", T.ArrayType(tweet)), T.StructField(CORRUPT, T.StringType())])

@@ -51,7 +51,9 @@ def test_only_whole_bodies_with_fitting_types_are_tweets(spark):
     values = [(0, v) for v in (
         '{"id":2} junk', '{"id":3}{"id":4}', '{"id":3},{"id":4}', '{"id":3}}', '{"id":5,"text":5}',
         '{"id":6,"place":{"country_code":7}}', '{"id":7,"entities":{"hashtags":[{"text":true}]}}',
-        '{"id":8,"user":{"screen_name":{"a":1}}}', "null")]
+        '{"id":8,"user":{"screen_name":{"a":1}}}', "null", '{"id":3}],"x":[{}', '{"id":3}],"tweet":[{"id":4}',
+        '{"id":3}],"tweet":[{"id":0},{"id":4}', '{"id":11,"entities":{"user_mentions":"none"}}',
+        '{"id":12,"entities":{"user_mentions":[5]}}')]
     good = [(0, ' {"id":9,"text":null,"place":null} '), (0, '{"id":10,"entities":{"hashtags":[{"text":null}]}}')]
     parsed = P.parse_messages(messages(spark, values + good)).orderBy("msg_offset").collect()
     assert [r.reason for r in parsed] == ["malformed"] * len(values) + [None, None]
@@ -59,6 +61,12 @@ def test_only_whole_bodies_with_fitting_types_are_tweets(spark):
     assert sorted(map(tuple, rows)) == [(9, None, False, []), (10, None, False, [])]
 
 
+def test_fields_without_a_required_type_do_not_reject(spark):
+    # Made-up tweet whose creation time was sent as a number.
+    rows = P.valid_tweets(messages(spark, [(0, '{"id":1,"created_at":1772409719}')])).collect()
+    assert [(r.tweet_id, r.created_at) for r in rows] == [(1, "1772409719")]
+
+
 def test_counts_sent_as_text_are_no_numbers(spark):
     values = [(0, tweet(1, retweet_count="6", favorite_count=6)), (0, tweet(2, retweet_count=2.5, favorite_count=None))]
     rows = P.valid_tweets(messages(spark, values), *P.counts_as_text()).orderBy("tweet_id").collect()
