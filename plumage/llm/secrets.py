@@ -2,8 +2,7 @@
 
 The rules' triggers are compiled into a single deterministic automaton, by
 subset construction and minimisation, held as an array of transitions.  Texts
-are cut where every state falls back to the start, and the parts are scanned
-side by side, one byte of each per step.  Only a text in which a trigger ends is
+are cut into parts, which are scanned side by side, one byte of each per step.  Only a text in which a trigger ends is
 then matched with that rule's full pattern, which gives the exact spans.
 """
 
@@ -40,7 +39,7 @@ RULES = (
     Rule("private_key", "PRIVATE KEY-----", "-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----", 0),
 )
 BASE_KINDS = ("assign", "access", "hex")
-PART = 2048  # bytes after which a text is cut at the next chance
+PART = 2048  # bytes that are scanned one after the other
 GROUP_BYTES = 16 << 20
 
 
@@ -124,11 +123,12 @@ class Automaton(NamedTuple):
     byte_class: np.ndarray   # of each byte
     table: np.ndarray        # next state by state and byte class; state 0 is the start
     accepts: np.ndarray      # bit mask of the rules whose trigger ends in a state
-    resets: np.ndarray       # bytes that lead back to the start from every state
 
 
 def compile_rules(triggers: list[str]) -> Automaton:
-    """Minimal deterministic automaton that finds the triggers anywhere in a text."""
+    """Minimal deterministic automaton that finds the triggers (64 at most) anywhere in a text."""
+    if len(triggers) > 64:
+        raise ValueError(f"{len(triggers)} rules; one automaton takes 64")
     nfa = Nfa(triggers)
     sets = sorted({codes for moves in nfa.moves for codes, _ in moves}, key=sorted)
     member = np.array([[b in codes for codes in sets] for b in range(256)])
@@ -146,7 +146,8 @@ def compile_rules(triggers: list[str]) -> Automaton:
             row.append(number[following])
         rows.append(row)
     table = np.array(rows)
-    accepts = np.array([sum(nfa.accepts.get(s, 0) for s in states) for states in todo])
+    accepts = np.array([sum(nfa.accepts.get(s, 0) for s in states) for states in todo],
+                       np.min_scalar_type((1 << len(triggers)) - 1))
     kinds = accepts
     while True:  # states are alike until a byte class tells them apart
         signature = np.column_stack([kinds, kinds[table]]) if kinds is not accepts else accepts[:, None]
@@ -158,32 +159,55 @@ def compile_rules(triggers: list[str]) -> Automaton:
     kinds = order[alike.reshape(-1)]
     first = np.sort(first)
     table = kinds[table[first]]
-    resets = (table == 0).all(axis=0)[byte_class.reshape(-1)]
-    return Automaton(byte_class.reshape(-1).astype(np.uint8), table.astype(np.int32), accepts[first], resets)
+    return Automaton(byte_class.reshape(-1).astype(np.uint8), table.astype(np.int32), accepts[first])
 
 
 def triggered(texts: list[bytes], automaton: Automaton) -> np.ndarray:
-    """Bit mask of the rules whose trigger occurs in each text, from one pass over all bytes."""
-    byte_class, table, accepts, resets = automaton
+    """Bit mask of the rules whose trigger occurs in each text, from one pass over all bytes.
+
+    All parts of all texts begin in the start state and are scanned side by side.
+    A part whose predecessor ended in another state is scanned again from there,
+    only until both scans reach the same state, mostly after a few bytes.
+    """
+    byte_class, table, accepts = automaton
     data = np.frombuffer(b"\n".join(texts) + b"\n", np.uint8)
-    ends = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)) + 1)
-    cuts = np.flatnonzero(resets[data]) + 1
-    marks = np.arange(PART, len(data), PART)
-    starts = np.unique(np.concatenate([[0], ends[:-1], cuts[np.searchsorted(cuts, marks)]]))
-    starts = starts[starts < len(data)]
-    lengths = np.diff(np.append(starts, len(data)))
-    order = np.argsort(-lengths, kind="stable")
-    at, lengths = starts[order], lengths[order]
-    active = np.searchsorted(-lengths, -np.arange(lengths[0]), "left")  # parts longer than each step
+    text_ends = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)) + 1)
+    text_starts = np.concatenate([[0], text_ends[:-1]])
+    starts = np.union1d(text_starts, np.arange(0, len(data), PART))
+    ends = np.append(starts[1:], len(data))
     classes, width = byte_class[data], table.shape[1]
-    flat, accepts = (table * width).reshape(-1), np.repeat(accepts.astype(np.uint8), width)[::width]
-    ending = np.repeat(accepts, width)  # by state times width
-    state, seen = np.zeros(len(at), np.int32), np.zeros(len(at), np.uint8)
+    flat, ending = (table * width).reshape(-1), np.repeat(accepts, width)  # by state times width
+    seen = np.zeros(len(starts), accepts.dtype)
+
+    order = np.argsort(starts - ends, kind="stable")  # longest first
+    at, lengths = starts[order], (ends - starts)[order]
+    active = np.searchsorted(-lengths, -np.arange(lengths[0]), "left")  # parts longer than each step
+    state, found = np.zeros(len(at), np.int32), np.zeros(len(at), accepts.dtype)
     for step, n in enumerate(active.tolist()):
         state[:n] = flat[state[:n] + classes[at[:n] + step]]
-        seen[:n] |= ending[state[:n]]
-    masks = np.zeros(len(texts), np.uint8)
-    np.bitwise_or.at(masks, np.searchsorted(ends, at, "right"), seen)
+        found[:n] |= ending[state[:n]]
+    last = np.empty_like(state)
+    last[order], seen[order] = state, found
+
+    begun = np.zeros_like(last)
+    inside = ~np.isin(starts, text_starts)
+    while True:
+        before = np.where(inside, np.roll(last, 1), 0)
+        parts = np.flatnonzero(before != begun)
+        if not len(parts):
+            break
+        old, new, at = begun[parts], before[parts], starts[parts]
+        begun[parts] = new
+        while len(parts):
+            old, new = flat[old + classes[at]], flat[new + classes[at]]
+            seen[parts] |= ending[new]
+            at = at + 1
+            over = at == ends[parts]
+            last[parts[over]] = new[over]
+            go = ~over & (old != new)
+            parts, old, new, at = parts[go], old[go], new[go], at[go]
+    masks = np.zeros(len(texts), accepts.dtype)
+    np.bitwise_or.at(masks, np.searchsorted(text_ends, starts, "right"), seen)
     return masks
 
 

@@ -43,6 +43,17 @@ def test_secrets_equal_plain_matching(spark):
     assert sum(len(r.s) for r in found) > 200
 
 
+def test_triggers_are_found_across_parts_for_many_rules():
+    # invented texts; the spaces, digits and letters leave the automaton in all kinds of states where parts meet
+    rng = random.Random(3)
+    rules = [r.trigger for r in secrets.RULES] + [f"key{i}" for i in range(40)]
+    pieces = ["password", " " * 900, " = ", "x" * 9, "a1" * 300, "key3", "9", "AKIA", "ABCD1234WXYZ", "ghp_", "+/" * 500, "\n"]
+    texts = ["".join(rng.choices(pieces, k=rng.randint(0, 30))).encode() for _ in range(200)]
+    texts += [b"token" + b" " * 20_000 + b"=" + b"y" * 8, b"", bytes(rng.choices(b"ABCDabcdXYZ0189+/", k=3_000_000))]
+    want = [sum(1 << i for i, rule in enumerate(rules) if re.search(rule.encode(), text)) for text in texts]
+    assert secrets.triggered(texts, secrets.compile_rules(rules)).tolist() == want
+
+
 def luhn(number: str) -> bool:
     return sum(int(d) if i % 2 == 0 else sum(divmod(2 * int(d), 10)) for i, d in enumerate(reversed(number))) % 10 == 0
 
