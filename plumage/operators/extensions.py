@@ -57,6 +57,21 @@ def apply_function(
     return df.select(*keep, input_col).mapInPandas(run, schema)
 
 
+def table_function(fn: Callable[[Any], Iterable[tuple]], output_ddl: str):
+    """``fn``, as :func:`apply_function` takes it, as a table function.
+
+    Use it with ``df.lateralJoin(f(df.column.outer()))``, or in SQL after
+    ``spark.udtf.register(name, f)``: ``SELECT ... FROM t, LATERAL name(t.column)``.
+    """
+
+    class Rows:
+        def eval(self, value):
+            if value is not None:
+                yield from fn(value)
+
+    return F.udtf(Rows, returnType=output_ddl)
+
+
 def keep_where(df: DataFrame, predicate: Callable[..., pd.Series], columns: Sequence[str]) -> DataFrame:
     """Rows for which a vectorized user predicate holds; false or null drops the row.
 

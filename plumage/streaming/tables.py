@@ -17,6 +17,7 @@ runs one micro-batch at a time.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,18 +26,19 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 
-_MARKER_SCHEMAS = {"batch_id": "batch_id long, rows long", "version": "version long"}
+COMPACT_AFTER = 20  # micro-batches
 
 
-def _max_marker(spark: SparkSession, path: str, column: str) -> int | None:
+def _max_marker(spark: SparkSession, path: str, column: str, upto: int | None = None) -> int | None:
+    """The newest marker (up to ``upto``), by the names of the markers' folders; no file is opened."""
     try:
-        markers = spark.read.schema(_MARKER_SCHEMAS[column]).parquet(path)
-        row = markers.agg(F.max(column).alias("m")).first()
+        files = spark.read.schema(f"{column} long").parquet(path).inputFiles()
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return None
-    return None if row is None or row["m"] is None else int(row["m"])
+    found = (int(re.search(rf"/{column}=(\d+)/", file)[1]) for file in files)
+    return max((n for n in found if upto is None or n <= upto), default=None)
 
 
 class BatchTable:
@@ -89,8 +91,14 @@ class BatchTable:
         """The newest committed batch id, or None before the first commit."""
         return _max_marker(self.spark, f"{self.path}/_commits", "batch_id")
 
-    def compacted_version(self) -> int | None:
-        return _max_marker(self.spark, f"{self.path}/_compactions", "version")
+    def compacted_version(self, upto: int | None = None) -> int | None:
+        """The newest base version, or the newest that holds no batch after ``upto``."""
+        return _max_marker(self.spark, f"{self.path}/_compactions", "version", upto)
+
+    def compact_if_due(self, batch_id: int, after: int = COMPACT_AFTER) -> None:
+        """Compact once ``after`` batches have been committed since the last time."""
+        if batch_id - (self.compacted_version() or 0) >= after:
+            self.compact()
 
     def _empty(self) -> DataFrame:
         if self.schema is None:
@@ -120,9 +128,7 @@ class BatchTable:
         upto = self.committed_batch()
         if before is not None and upto is not None:
             upto = min(upto, before - 1) if before > 0 else None
-        version = self.compacted_version()
-        if before is not None and version is not None and version >= before:
-            version = None
+        version = self.compacted_version(None if before is None else before - 1)
         parts = []
         if version is not None:
             parts.append(self.spark.read.parquet(f"{self.path}/base/version={version}"))
@@ -198,35 +204,36 @@ class CountTable(BatchTable):
         return self.snapshot(batch_id)
 
     def snapshot(self, upto: int | None = None) -> DataFrame:
-        """One row per key with its latest committed count (of the batches up to ``upto``)."""
+        """One row per key with its latest committed count (of the batches up to ``upto``).
+
+        The latest is the one of the newest batch and, in a table with an order
+        column such as a txid, the one that comes last within that batch.
+        """
         upto = self.committed_batch() if upto is None else upto
-        version = self.compacted_version()
+        version = self.compacted_version(upto)
         parts = []
         if version is not None:
             base = self.spark.read.parquet(f"{self.path}/base/version={version}")
-            parts.append(base.withColumn("batch_id", F.lit(version).cast("long")))
+            ordered = {self.order: F.lit(None).cast("long")} if self.order else {}
+            parts.append(base.withColumns({"batch_id": F.lit(version).cast("long"), **ordered}))
         if upto is not None and (version is None or upto > version):
             parts.append(self.batches(after=version, upto=upto))
         if not parts:
-            return self._empty()
+            return self._empty().select(*self.keys, "count")
         rows = parts[0]
         for p in parts[1:]:
             rows = rows.unionByName(p)
         if len(parts) == 1 and version is not None:
-            return rows.drop("batch_id")
-        return rows.groupBy(*self.keys).agg(F.max_by("count", "batch_id").alias("count"))
+            return rows.select(*self.keys, "count")
+        newest = F.struct("batch_id", self.order) if self.order else "batch_id"  # txids may land out of order
+        return rows.groupBy(*self.keys).agg(F.max_by("count", newest).alias("count"))
 
-    def snapshot_by_order(self, before: int | None = None) -> DataFrame:
-        """Latest count per key, by batch and then by the table's own order column
-        (such as a txid), from committed batches (with ``before``: only those with a smaller id)."""
-        upto = self.committed_batch()
-        if before is not None and upto is not None:
-            upto = min(upto, before - 1) if before > 0 else None
-        rows = self.batches(upto=upto) if upto is not None else None
-        if rows is None:
+    def snapshot_before(self, batch_id: int) -> DataFrame:
+        """What a run of batch ``batch_id`` must build on, whatever it committed in an earlier attempt."""
+        done = self.committed_batch()
+        if done is None or batch_id == 0:
             return self._empty().select(*self.keys, "count")
-        newest = F.struct("batch_id", self.order)  # txids may land out of order
-        return rows.groupBy(*self.keys).agg(F.max_by("count", newest).alias("count"))
+        return self.snapshot(min(done, batch_id - 1))
 
     def compact_counts(self) -> int | None:
         return self.compact()

@@ -21,7 +21,7 @@ from plumage.operators.parse import MESSAGE_KEY, distinct_messages, flatten_twee
 from plumage.schema import BATCH_SCHEMA
 from plumage.sources.tables import _as_glob, read_messages
 from plumage.streaming.jobs import BatchHook, _run
-from plumage.streaming.tables import BatchTable, CountTable
+from plumage.streaming.tables import COMPACT_AFTER, BatchTable, CountTable
 
 
 def stream_slices(spark: SparkSession, batches_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -154,13 +154,16 @@ def upsert_counts(
     max_files_per_trigger: int | None = None,
     after_batch: BatchHook | None = None,
     state_partitions: int | None = None,
+    compact_after: int = COMPACT_AFTER,
 ) -> CountTable:
     """After each txid, write the absolute count of every key it touched.
 
     ``rows_of(tweets, "txid")`` turns the typed valid tweets into rows keyed
     by ``keys`` that carry the ``txid``.  Slices already applied are skipped, so a replayed batch
     rewrites nothing new; within a micro-batch, counts are cumulated in txid
-    order on top of the committed counts of the touched keys.
+    order on top of the committed counts of the touched keys.  Every
+    ``compact_after`` micro-batches both tables are compacted, so that a batch reads one
+    count per key and a few recent batches, however long the job has been running.
     """
     table = CountTable(spark, f"{state_dir}/table", keys, key_types, order="txid")
     applied = BatchTable(spark, f"{state_dir}/applied", "txid long, kafka_partition int")
@@ -172,7 +175,7 @@ def upsert_counts(
         try:
             typed = messages_of(spark, messages_path, s, lambda raw: flatten_tweets(parse_messages(raw)))
             deltas = rows_of(typed, "txid").groupBy(*keys, "txid").agg(F.count(F.lit(1)).alias("_delta"))
-            prior = table.snapshot_by_order(before=batch_id).join(deltas.select(*keys).distinct(), keys, "left_semi")
+            prior = table.snapshot_before(batch_id).join(deltas.select(*keys).distinct(), keys, "left_semi")
             w = Window.partitionBy(*keys).orderBy("txid").rowsBetween(Window.unboundedPreceding, 0)
             absolute = deltas.join(prior.withColumnRenamed("count", "_prior"), keys, "left").select(
                 *keys, "txid",
@@ -184,6 +187,8 @@ def upsert_counts(
             s.unpersist()
         table.commit(batch_id)
         applied.commit(batch_id)
+        for written in (table, applied):
+            written.compact_if_due(batch_id, compact_after)
         if after_batch is not None:
             after_batch(batch_id)
 

@@ -75,7 +75,7 @@ def test_upserts_with_split_late_and_replayed_transactions(spark, tmp_path):
                                     "attempt int, emitted_at timestamp").coalesce(1).write.mode("append").parquet(slices)
         table = upsert_counts(spark, slices, str(tmp_path / "messages"), str(tmp_path / "state"),
                               hashtag_rows, ["content_name"], ["string"])
-        assert dict(table.snapshot_by_order().collect()) == {"x": (10, 20, 30, 30)[i]}
+        assert dict(table.snapshot().collect()) == {"x": (10, 20, 30, 30)[i]}
 
 
 def test_keyword_with_two_tokens_hits_a_document_once(spark):

@@ -57,15 +57,18 @@ def test_batch_totals_exact_after_replays_and_failure(spark, sf001, duck001, sli
 
 
 def test_upserted_counts_exact_after_replays_and_failure(spark, sf001, duck001, slices_by_emission):
-    path, _ = slices_by_emission
+    path, n_batches = slices_by_emission
     state = fresh_dir(spark, "tx-upsert")
     hook = _fail_once(state)
     args = (spark, _glob(path), f"{sf001}/tweet_messages.parquet", state, COUNTRY_HASHTAGS.rows,
             list(COUNTRY_HASHTAGS.keys), ["string", "string"])
     with pytest.raises(Exception):
         TX.upsert_counts(*args, max_files_per_trigger=1, after_batch=hook)
-    table = TX.upsert_counts(*args, max_files_per_trigger=1)
-    assert_same_rows(table.snapshot_by_order(), duck001.sql(B.COUNT_TABLE_UPSERT_SQL).fetchall())
+    table = TX.upsert_counts(*args, max_files_per_trigger=1, compact_after=3)
+    assert_same_rows(table.snapshot(), duck001.sql(B.COUNT_TABLE_UPSERT_SQL).fetchall())
+    assert n_batches - 4 < table.compacted_version() < n_batches
+    plan = table.snapshot_before(n_batches)._jdf.queryExecution().toString()
+    assert "(batch_id#" in plan and f" > {table.compacted_version()})" in plan  # older batches are not read
 
 
 def test_user_updater_skips_replays_across_micro_batches(spark, sf001, duck001, slices_by_emission):
