@@ -33,7 +33,7 @@ from plumage.operators.parse import (
     parse_messages,
     recovered_tweets,
 )
-from plumage.operators.search import TERM_BUCKETS, postings, term_bucket
+from plumage.operators.search import TERM_BUCKETS, merged_blocks, postings, ranked_blocks, term_bucket
 from plumage.sources.tables import message_source
 from plumage.streaming.ranges import new_messages
 from plumage.streaming.tables import BatchTable, CountTable
@@ -61,7 +61,8 @@ LABELLED_TRACE_DDL = TRACE_DDL + ", label string, partition_id int, partition_co
 CONTENT_DDL = "tweet_id long, content_name string"
 PAIRS_DDL = "tweet_id long, hashtag string, url string"
 DOCUMENTS_DDL = "tweet_id long, text string"
-POSTINGS_DDL = "term string, tweet_id long, tf long, doc_len long, bucket int"
+POSTINGS_DDL = "term string, tweet_id long, tf long, doc_len long, bucket int, block int"
+POSTINGS_LAYOUT = ["bucket", "block"]
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
@@ -361,6 +362,11 @@ def pair_contents(
 # Search index ----------------------------------------------------------------------
 
 
+def compact_postings(post_table: BatchTable) -> int | None:
+    """Merge the files of all micro-batches, and the first blocks of each term into one."""
+    return post_table.compact(partition_by=POSTINGS_LAYOUT, arrange=merged_blocks)
+
+
 def maintain_index(
     spark: SparkSession,
     messages_path: str,
@@ -374,8 +380,9 @@ def maintain_index(
 
     A tweet is indexed once: the stream keeps every indexed tweet id in its
     de-duplication state, so a redelivered or replayed tweet adds nothing.
-    Postings of a micro-batch are laid out by term bucket, so a search reads
-    only the buckets of its terms.  After every ``COMPACT_AFTER`` micro-batches
+    Postings of a micro-batch are laid out by term bucket and block, so a search
+    reads only the buckets of its terms and, for most keywords, only their best
+    postings.  After every ``COMPACT_AFTER`` micro-batches
     or more, their small files are merged.  The number of items indexed per batch is
     logged.
     """
@@ -396,15 +403,16 @@ def maintain_index(
             # term, is spread over several files by document.
             parts = 1 + items // DOCUMENTS_PER_FILE
             post = postings(docs).withColumn("bucket", term_bucket("term"))
-            part = F.pmod(F.xxhash64("tweet_id"), F.lit(parts))
-            post_table.write(post.repartition(TERM_BUCKETS * parts, "bucket", part), batch_id, partition_by=["bucket"])
+            post = post.withColumn("part", F.pmod(F.xxhash64("tweet_id"), F.lit(parts)))
+            ranked = ranked_blocks(post.repartition(TERM_BUCKETS * parts, "bucket", "part"), "bucket", "part")
+            post_table.write(ranked.drop("part"), batch_id, partition_by=POSTINGS_LAYOUT)
         finally:
             docs.unpersist()
         docs_table.commit(batch_id, items)
         post_table.commit(batch_id)
         merged = post_table.compacted_version() or 0
         if batch_id - merged >= max(COMPACT_AFTER, merged // 4):
-            post_table.compact(partition_by=["bucket"])
+            compact_postings(post_table)
         log.info("search index batch %s: %s documents indexed", batch_id, items)
         if after_batch is not None:
             after_batch(batch_id)

@@ -126,7 +126,7 @@ def answer(spark: SparkSession, requests: DataFrame, state_dir: str) -> DataFram
 
     keywords = S.keywords(request_stream(requests, "search"))
     index = jobs.BatchTable(spark, f"{state_dir}/index/postings", jobs.POSTINGS_DDL).read()
-    best = S.best_per_keyword(S.keyword_scores(keywords, index), 10)
+    best = S.best_per_keyword(S.keyword_scores(keywords, index, 10), 10)
     best = best.withColumn("rank", F.row_number().over(
         Window.partitionBy("keyword").orderBy(F.desc("score"), "tweet_id")))
     answers.append(rows(keywords.join(best, "keyword"), "search", F.col("keyword").alias("scope"), F.col("rank").cast("int"),

@@ -18,7 +18,7 @@ runs one micro-batch at a time.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -146,14 +146,16 @@ class BatchTable:
         """What readers see once ``batch_id`` is the newest committed batch."""
         return self.read(before=batch_id + 1)
 
-    def compact(self, partition_by: Sequence[str] = (), without: DataFrame | None = None) -> int | None:
+    def compact(self, partition_by: Sequence[str] = (), without: DataFrame | None = None,
+                arrange: Callable[[DataFrame], DataFrame] | None = None) -> int | None:
         """Fold every committed batch into one base version and switch readers to it.
 
         Readers pick the newest compaction marker, so the switch is atomic; the
         base is written before its marker, and batches after it (including the
         newest uncompacted one) stay readable.  The newest commit is looked up once,
         so a batch that is committed meanwhile is neither lost nor read twice.
-        Rows with the values of a row of ``without`` are left out.  Returns the new version.
+        Rows with the values of a row of ``without`` are left out, and ``arrange`` may
+        change the others.  Returns the new version.
         """
         upto = self.committed_batch()
         if upto is None or upto == self.compacted_version():
@@ -161,6 +163,8 @@ class BatchTable:
         snapshot = self.rows_upto(upto)
         if without is not None:
             snapshot = snapshot.join(without, without.columns, "left_anti").select(*snapshot.columns)
+        if arrange is not None:
+            snapshot = arrange(snapshot)
         if partition_by:
             snapshot = snapshot.hint("rebalance", *partition_by)  # splits large ones
         writer = snapshot.write.mode("overwrite")
