@@ -9,6 +9,7 @@ from plumage.llm.tables import written
 
 MAX_RATIO = 0.01  # share of a site's pages
 MIN_PAGES = 3
+FEW_PAGES = 5      # a line on so few pages is boilerplate only if most of the site's pages have it
 
 
 def line_hash(line: Column) -> Column:
@@ -24,7 +25,9 @@ def boilerplate_lines(docs: DataFrame, site: str = "source", max_ratio: float =
     A line counts once per page, and pages of a site with the same lines count as
     one, so that an article does not become boilerplate by being copied.  A line
     is boilerplate if at least ``min_pages`` pages and more than ``max_ratio`` of
-    all pages of the site have it.  So a site has fewer such lines than the mean
+    all pages of the site have it.  On a small site that ratio is soon reached by a
+    sentence that a few pages quote; so lines on ``FEW_PAGES`` pages or fewer must
+    also be on more than half of all pages.  A site has fewer such lines than the mean
     number of lines per page divided by ``max_ratio``.  Pages without a site form
     one site.  Passages that are spread over many sites, with few copies on each,
     are not found.
@@ -35,7 +38,8 @@ def boilerplate_lines(docs: DataFrame, site: str = "source", max_ratio: float =
     counts = (distinct.select("site", F.explode("lines").alias("line")).where("line IS NOT NULL")
               .groupBy("site", "line").agg(F.count("*").alias("n")).where(F.col("n") >= min_pages))
     same = counts["site"].eqNullSafe(pages["site"])
-    return (counts.join(pages, same).where(F.col("n") > max_ratio * F.col("pages"))
+    frequent = (F.col("n") > max_ratio * F.col("pages")) & ((F.col("n") > FEW_PAGES) | (2 * F.col("n") > F.col("pages")))
+    return (counts.join(pages, same).where(frequent)
             .groupBy(counts["site"]).agg(F.collect_list("line").alias("lines")))
 
 

@@ -118,6 +118,14 @@ def test_lines_on_few_of_many_pages_go_and_copied_articles_do_not_count(spark):
     assert [got[i] for i in range(341)] == [text.removesuffix("\nFollow us") for text in texts]
 
 
+def test_sentences_that_a_few_pages_of_a_small_site_share_stay(spark):
+    for pages in (7, 9, 50):
+        texts = [f"Menu\nown text {i}" + "\nAn ordinary sentence." * (i < 3) for i in range(pages)]
+        docs = texts_frame(spark, texts).withColumn("source", F.lit("a"))
+        got = {r.doc_id: r.text for r in line_dedup.drop_boilerplate(docs).collect()}
+        assert [got[i] for i in range(pages)] == [text.removeprefix("Menu\n") for text in texts]
+
+
 def test_page_text_by_markup_and_by_repeats(spark):
     site = "https://h.example/"
     menu = "<div>Home News Sport Weather Travel Money Culture</div>"
