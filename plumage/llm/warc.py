@@ -8,15 +8,19 @@ is in order: the capture history of every URL, one after the other.
 
 from __future__ import annotations
 
+import gzip
 import hashlib
-import zlib
-from collections.abc import Iterator
+import io
+from collections.abc import Iterable, Iterator
 from urllib.parse import urlsplit
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plumage.llm.tables import written
+
 MIN_REVISIT_BYTES = 1000
 HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -70,19 +74,23 @@ def write_archives(pages: DataFrame, path: str, records_per_archive: int = 20_00
 
 
 def records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Header fields and block of each record, found by the lengths that the headers give."""
-    data = zlib.decompress(archive, wbits=31)
-    at = 0
-    while at < len(data):
-        head_end = data.index(b"\r\n\r\n", at)
-        lines = data[at:head_end].decode().split("\r\n")
+    """Header fields and block of each record, found by the lengths that the headers give.
+
+    The archive is unpacked as it is read, so only one record is held whole.
+    """
+    data = io.BufferedReader(gzip.GzipFile(fileobj=io.BytesIO(archive)), 1 << 20)
+    while head := data.readline():
+        while not head.endswith(b"\r\n\r\n"):
+            line = data.readline()
+            if not line:
+                raise ValueError("the archive ends within the head of a record")
+            head += line
+        lines = head[:-4].decode().split("\r\n")
         if lines[0] != "WARC/1.1":
-            raise ValueError(f"no WARC record at byte {at}")
+            raise ValueError(f"no WARC record starts with {lines[0][:40]!r}")
         fields = dict(line.split(": ", 1) for line in lines[1:])
-        start = head_end + 4
-        at = start + int(fields["Content-Length"])
-        yield fields, data[start:at]
-        at += len(SEPARATOR)
+        yield fields, data.read(int(fields["Content-Length"]))
+        data.read(len(SEPARATOR))
 
 
 def url_key(url: str | None) -> str:
@@ -121,7 +129,7 @@ def entry_order(entry: tuple) -> tuple:
     return entry[0], entry[1], entry[2] is not None, entry[2] or 0
 
 
-def merged(runs: list[list[tuple]]) -> Iterator[tuple]:
+def merged(runs: list[Iterable[tuple]]) -> Iterator[tuple]:
     """All entries of the sorted runs in order, by a loser tree.
 
     Inner node i holds the run that lost the match there; a new entry of the last
@@ -161,16 +169,31 @@ def read_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield entry_batch(archive_run(name.rsplit("/", 1)[-1], archive.as_py()))
 
 
+def entries(run: list[pa.RecordBatch]) -> Iterator[tuple]:
+    """The entries of a run, of which only a few at a time become Python values."""
+    for batch in run:
+        for start in range(0, batch.num_rows, 64):
+            yield from zip(*(column.to_pylist() for column in batch.slice(start, 64).columns))
+
+
 def merge_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Merge one range of keys; its size follows the number of shuffle partitions."""
-    runs: dict[str, list[tuple]] = {}
+    """Merge the runs of one range of keys, each in one piece and in order.
+
+    The runs stay in Arrow's compact form.  The size of a range follows the number of
+    shuffle partitions.
+    """
+    runs: list[list[pa.RecordBatch]] = []
+    last = None
     for batch in batches:
-        for entry in zip(*(batch.column(c).to_pylist() for c in NAMES)):
-            runs.setdefault(entry[8], []).append(entry)
-    for run in runs.values():
-        run.sort(key=entry_order)  # blocks of a run may arrive in any order; sorted ones cost one pass
+        start = 0
+        archives = pc.run_end_encode(batch.column("archive"))
+        for end, archive in zip(archives.run_ends.to_pylist(), archives.values.to_pylist()):
+            if archive != last:
+                runs.append([])
+            runs[-1].append(batch.slice(start, end - start))
+            start, last = end, archive
     out = []
-    for entry in merged(list(runs.values())):
+    for entry in merged([entries(run) for run in runs]):
         out.append(entry)
         if len(out) == 10_000:
             yield entry_batch(out)
@@ -180,6 +203,11 @@ def merge_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def capture_index(spark: SparkSession, path: str) -> DataFrame:
-    """Index of all records in the archives below ``path``, sorted by URL key, time and page id."""
-    runs = spark.read.format("binaryFile").load(path).select("path", "content").mapInArrow(read_archives, INDEX)
-    return runs.repartitionByRange("url_key", "captured_at", "page_id").mapInArrow(merge_runs, INDEX)
+    """Index of all records in the archives below ``path``, sorted by URL key, time and page id.
+
+    Archives are read once; their sorted runs are written to the shared folder.
+    """
+    archives = spark.read.format("binaryFile").load(path).select("path", "content")
+    runs = written(archives.mapInArrow(read_archives, INDEX), "archive-runs")
+    order = ["url_key", "captured_at", "page_id"]
+    return runs.repartitionByRange(*order).sortWithinPartitions("archive", *order).mapInArrow(merge_runs, INDEX)

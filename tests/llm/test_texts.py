@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import random
 import re
 import zlib
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from plumage.llm import decontamination, html_text, line_dedup, personal_data, queries, secrets, toxicity, warc
@@ -180,6 +182,25 @@ def test_loser_tree_merges_any_number_of_runs():
         assert list(warc.merged(runs)) == sorted((x for run in runs for x in run), key=warc.entry_order)
 
 
+def test_runs_merge_across_arrow_batches():
+    runs = [[(f"k{i % 50:02}{name}", "t", i, None, "response", None, 0, "", name, i) for i in range(n)]
+            for name, n in (("a", 300), ("b", 1), ("c", 130))]
+    runs = [sorted(run, key=warc.entry_order) for run in runs]
+    rows = [entry for run in runs for entry in run]
+    batches = [warc.entry_batch(rows[at:at + 70]) for at in range(0, len(rows), 70)]
+    got = [row for batch in warc.merge_runs(iter(batches)) for row in warc.entries([batch])]
+    assert got == sorted(rows, key=warc.entry_order)
+    assert list(warc.merge_runs(iter([]))) == []
+
+
+def test_no_pages_give_an_empty_index_and_cut_archives_an_error(spark, tmp_path):
+    pages = spark.createDataFrame([], "page_id bigint, url string, html string, captured_at string")
+    warc.write_archives(pages, str(tmp_path / "none"))
+    assert warc.capture_index(spark, str(tmp_path / "none")).collect() == []
+    with pytest.raises(ValueError, match="within the head"):
+        list(warc.records(gzip.compress(b"WARC/1.1\r\nWARC-Type: response\r\n")))
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(6)
     plain, bad = [f"word{i}" for i in range(300)], ["grimbold", "snarkish", "vilethu", "vilethem"]  # invented insults
