@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import re
+
+import pytest
+
+from plumage.operators import search as S
 from plumage.plans import counts, live, rows, search
 
 
@@ -38,3 +43,19 @@ def test_top_per_group_limits_before_the_shuffle(spark, sf001):
 def test_pairs_need_no_join(spark, sf001):
     text = plan_text(counts.hashtag_url_pairs(spark, sf001))
     assert "Join" not in text
+
+
+@pytest.mark.parametrize("query", [search.keyword_lookup, search.distinct_hits, search.engine_relevance_search])
+def test_postings_are_never_broadcast(spark, sf001, query):
+    postings = r"BroadcastExchange.*\n(.*(Project|Filter) .*\n)*.*Generate inline\(transform\(array_distinct"
+    assert not re.search(postings, plan_text(query(spark, sf001)))
+
+
+def test_many_keywords_are_merged_with_the_same_hits(spark, monkeypatch):
+    docs = spark.createDataFrame([(7, "foo bar"), (8, "bar")], "tweet_id bigint, text string")
+    asked = spark.createDataFrame([(1, "foo-bar bar"), (2, None)], "request_id bigint, args string")
+    few = S.keyword_hits(asked, S.postings(docs))
+    monkeypatch.setattr(S, "BROADCAST_BYTES", 0)
+    many = S.keyword_hits(asked, S.postings(docs))
+    assert "BroadcastExchange" not in plan_text(many)
+    assert sorted(many.collect()) == sorted(few.collect()) == [(1, 0, 7), (1, 0, 8), (1, 1, 7), (1, 1, 8)]
