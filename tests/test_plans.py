@@ -7,7 +7,7 @@ import re
 import pytest
 
 from plumage.operators import search as S
-from plumage.plans import counts, live, rows, search
+from plumage.plans import asof, counts, live, rows, search
 
 
 def plan_text(df) -> str:
@@ -45,7 +45,8 @@ def test_pairs_need_no_join(spark, sf001):
     assert "Join" not in text
 
 
-@pytest.mark.parametrize("query", [search.keyword_lookup, search.distinct_hits, search.engine_relevance_search])
+@pytest.mark.parametrize("query", [search.keyword_lookup, search.distinct_hits, search.engine_relevance_search,
+                                   asof.text_search_as_of_request])
 def test_postings_are_never_broadcast(spark, sf001, query):
     postings = r"BroadcastExchange.*\n(.*(Project|Filter) .*\n)*.*Generate inline\(transform\(array_distinct"
     assert not re.search(postings, plan_text(query(spark, sf001)))
