@@ -100,6 +100,13 @@ def test_identifiers_at_the_end_of_a_long_chain_of_cues_are_found(spark):
     assert {s.value for r in rows for s in r.spans if s.kind == "context"} == want
 
 
+def test_words_that_are_common_in_plain_texts_are_no_cues(spark):
+    # invented addresses and numbers
+    texts = [f"we write user{i}@mail.example" for i in range(20)] + ["we write QX-99812"] + ["they write letters"] * 20
+    rows = personal_data.find_personal_data(texts_frame(spark, texts)).collect()
+    assert [s.value for r in rows for s in r.spans if s.kind == "context"] == []
+
+
 def test_boilerplate_lines_go_and_copied_pages_stay(spark):
     rows = [(i, f"Menu\nown text {i}\n\n Menu ", "a", 0, "x") for i in range(20)]
     rows += [(90, "Menu\nMenu", "a", 0, "x"), (91, None, "a", 0, "x"), (92, "", None, 0, "x"), (93, "Menu\nhi", "b", 0, "x")]
