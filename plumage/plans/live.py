@@ -9,19 +9,23 @@ and a processing-time trigger, and points readers at that folder.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumage.operators.joins import lookup_counts
 from plumage.operators.aggregates import constants_fanout
 from plumage.plans import counts as C
-from plumage.plans.common import VALID_TWEETS_SQL, requests
+from plumage.plans.common import VALID_TWEETS_SQL, messages, requests
 from plumage.schema import FOLLOWER_CLASSES
 from plumage.session import fresh_dir, lasting_dir
 from plumage.sources.tables import request_stream, table_path
 from plumage.streaming import daily, deletions, jobs, service
 from plumage.streaming.tables import CountTable
 
+COUNT_BATCHES = 8  # micro-batches whose files are folded into one version
+
 KEY_TYPES = {
     C.CLASS_HASHTAGS.name: ["string", "string"],
     C.COUNTRY_HASHTAGS.name: ["string", "string"],
@@ -73,8 +77,14 @@ def state_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compact_count_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The country-hashtag count table, read after folding its batch files into one version."""
-    table = count_table(spark, data_dir, C.COUNTRY_HASHTAGS, max_files_per_trigger=1)
+    """The country-hashtag count table, read after folding its batch files into one version.
+
+    The landed files are taken in up to ``COUNT_BATCHES`` micro-batches.  Batches of
+    one file each would leave most cores idle, and every batch has a fixed cost.
+    """
+    files = len(messages(spark, data_dir).inputFiles())
+    table = count_table(spark, data_dir, C.COUNTRY_HASHTAGS,
+                        max_files_per_trigger=max(1, math.ceil(files / COUNT_BATCHES)))
     table.compact_counts()
     return table.snapshot()
 

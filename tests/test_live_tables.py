@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from plumage.operators import search
 from plumage.operators.parse import hashtag_rows
+from plumage.plans import live
 from plumage.streaming.tables import BatchTable, CountTable
 from plumage.streaming.transactional import upsert_counts
+from tests.compare import assert_same_rows
 
 
 def counts(spark, *rows):
@@ -84,3 +86,13 @@ def test_keyword_with_two_tokens_hits_a_document_once(spark):
     hits = search.keyword_hits(asked, search.postings(docs))
     assert [tuple(r) for r in hits.collect()] == [(1, 0, 7)]
     assert hits.where(F.col("keyword_pos") != 0).isEmpty()
+
+
+def test_many_landed_files_are_counted_in_few_batches(spark, sf001, tmp_path, monkeypatch):
+    spark.read.parquet(f"{sf001}/tweet_messages.parquet").repartition(20).write.parquet(f"{tmp_path}/tweet_messages.parquet")
+    committed, commit = [], CountTable.commit
+    monkeypatch.setattr(CountTable, "commit", lambda table, batch_id, rows=None: (
+        committed.append(batch_id), commit(table, batch_id, rows)))
+    found = live.compact_count_table(spark, str(tmp_path))
+    assert_same_rows(found, live.maintain_country_hashtag_counts(spark, sf001).collect())
+    assert 1 < len(set(committed)) <= live.COUNT_BATCHES
