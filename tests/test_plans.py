@@ -60,3 +60,13 @@ def test_many_keywords_are_merged_with_the_same_hits(spark, monkeypatch):
     many = S.keyword_hits(asked, S.postings(docs))
     assert "BroadcastExchange" not in plan_text(many)
     assert sorted(many.collect()) == sorted(few.collect()) == [(1, 0, 7), (1, 0, 8), (1, 1, 7), (1, 1, 8)]
+
+
+def test_hits_stay_where_their_documents_are(spark, sf001):
+    """Even if the planner broadcasts nothing by itself, only texts are shuffled and not the hits."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "SortMergeJoin" not in plan_text(search.keyword_lookup(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
