@@ -62,6 +62,21 @@ def test_many_keywords_are_merged_with_the_same_hits(spark, monkeypatch):
     assert sorted(many.collect()) == sorted(few.collect()) == [(1, 0, 7), (1, 0, 8), (1, 1, 7), (1, 1, 8)]
 
 
+def test_relevance_of_many_keywords_broadcasts_nothing(spark, tmp_path, monkeypatch):
+    """Read from files, so that the planner has sizes to go by."""
+    spark.createDataFrame([(7, "foo bar"), (8, "bar"), (9, "baz")], "tweet_id bigint, text string").write.parquet(
+        f"{tmp_path}/docs")
+    spark.createDataFrame([(1, "foo-bar bar"), (2, None)], "request_id bigint, args string").write.parquet(
+        f"{tmp_path}/asked")
+    docs, asked = spark.read.parquet(f"{tmp_path}/docs"), spark.read.parquet(f"{tmp_path}/asked")
+    few = S.classic_relevance(asked, S.postings(docs))
+    monkeypatch.setattr(S, "BROADCAST_BYTES", 0)
+    many = S.classic_relevance(asked, S.postings(docs))
+    assert "BroadcastExchange" not in plan_text(many)
+    assert sorted(many.collect()) == sorted(few.collect())
+    assert [r[:4] for r in sorted(many.collect())] == [(1, 0, 1, "7"), (1, 0, 2, "8"), (1, 1, 1, "8"), (1, 1, 2, "7")]
+
+
 def test_hits_stay_where_their_documents_are(spark, sf001):
     """Even if the planner broadcasts nothing by itself, only texts are shuffled and not the hits."""
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
