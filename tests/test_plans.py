@@ -77,6 +77,30 @@ def test_relevance_of_many_keywords_broadcasts_nothing(spark, tmp_path, monkeypa
     assert [r[:4] for r in sorted(many.collect())] == [(1, 0, 1, "7"), (1, 0, 2, "8"), (1, 1, 1, "8"), (1, 1, 2, "7")]
 
 
+def test_hits_of_a_keyword_follow_each_other(spark, tmp_path):
+    """Result files are small if the requests of one keyword repeat from tweet to tweet."""
+    bodies = [(0, i, f'{{"id": {i}, "text": "foo bar w{i}"}}') for i in range(50)]
+    spark.createDataFrame(bodies, "kafka_partition int, msg_offset bigint, value string").write.parquet(
+        f"{tmp_path}/tweet_messages.parquet")
+    asked = spark.createDataFrame([(1, "search", "foo bar")], "request_id bigint, function_name string, args string")
+    asked.write.parquet(f"{tmp_path}/rpc_requests.parquet")
+    for query in (search.keyword_lookup, search.distinct_hits):
+        positions = [r.keyword_pos for r in query(spark, str(tmp_path)).collect()]
+        assert len(positions) == 100 and positions in (sorted(positions), sorted(positions, reverse=True))
+
+
+def test_hits_in_parts_are_the_same(spark, monkeypatch):
+    monkeypatch.setattr(S, "PART_TWEETS", 2)
+    rows = [(i, f"foo w{i % 3}" if i % 2 else "bar") for i in range(9)]
+    tweets = spark.createDataFrame(rows + rows[:4], "tweet_id bigint, text string")
+    asked = spark.createDataFrame([(1, "foo-w1 bar"), (2, "foo  none"), (3, None)], "request_id bigint, args string")
+    parts = S.in_parts(tweets, len(rows))
+    assert parts.rdd.getNumPartitions() == 5
+    hits = S.keyword_hits(asked, S.postings(S.documents(parts, "part"), "part")).collect()
+    odd, even = [1, 3, 5, 7], [0, 2, 4, 6, 8]
+    assert sorted(hits) == [(1, 0, i) for i in odd] + [(1, 1, i) for i in even] + [(2, 0, i) for i in odd]
+
+
 def test_hits_stay_where_their_documents_are(spark, sf001):
     """Even if the planner broadcasts nothing by itself, only texts are shuffled and not the hits."""
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
